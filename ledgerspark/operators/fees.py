@@ -55,14 +55,23 @@ def paid_ratio(paid: Column, subtotal: Column) -> Column:
         F.least(F.abs(paid).cast("double") / subtotal.cast("double"), F.lit(1.0)))
 
 
-def with_prorated_fees(sales: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Adds ``fees_per_person`` (0 for unscheduled items) and the prorated ``fee``."""
+def full_share(amount_per_person: Column, pax: Column) -> Column:
+    """``pax x amount``: the whole fee, whatever part of the subtotal was paid."""
+    return (pax.cast("decimal(10,0)") * amount_per_person.cast("decimal(14,2)")).cast(FEE)
+
+
+def with_prorated_fees(sales: DataFrame, schedule: DataFrame, full: bool = False) -> DataFrame:
+    """Adds ``fees_per_person`` (0 for unscheduled items) and the prorated ``fee``.
+
+    With ``full`` the ratio is fixed at 1, so ``fee`` is the booking's whole fees.
+    """
     per_tour = broadcast_small(fees_per_tour(schedule))
     base = sales.drop("fees_per_person", "fee")
     joined = base.join(per_tour, base["item"] == per_tour["tour_name"], "left").drop("tour_name")
     fpp = F.coalesce(F.col("fees_per_person"), F.lit(0).cast("decimal(24,2)"))
-    return joined.withColumn("fees_per_person", fpp).withColumn(
-        "fee", prorated(F.col("fees_per_person"), F.col("pax"), F.col("subtotal_paid"), F.col("subtotal")))
+    fee = (full_share(F.col("fees_per_person"), F.col("pax")) if full else
+           prorated(F.col("fees_per_person"), F.col("pax"), F.col("subtotal_paid"), F.col("subtotal")))
+    return joined.withColumn("fees_per_person", fpp).withColumn("fee", fee)
 
 
 def prorate_fees(sales: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -71,10 +80,11 @@ def prorate_fees(sales: DataFrame, schedule: DataFrame) -> DataFrame:
                  "fees_per_person decimal(24,2), fee decimal(28,6)")
 
 
-def allocations(sales: DataFrame, schedule: DataFrame) -> DataFrame:
+def allocations(sales: DataFrame, schedule: DataFrame, full: bool = False) -> DataFrame:
     """One row per (transaction, named fee of its tour) with a positive share.
 
     Keeps every sales column, so callers can group by kind, month or channel.
+    With ``full`` each share is the whole fee (ratio 1).
     """
     per_tour = broadcast_small(fees_per_tour(schedule))
     sched = broadcast_small(schedule)
@@ -82,8 +92,9 @@ def allocations(sales: DataFrame, schedule: DataFrame) -> DataFrame:
                 .join(per_tour, sales["item"] == per_tour["tour_name"], "inner")
                 .filter(F.col("fees_per_person") > 0).drop("tour_name", "fees_per_person"))
     rows = eligible.join(sched, eligible["item"] == sched["tour_name"], "inner").drop("tour_name")
-    rows = rows.withColumn("amount", prorated(F.col("per_person_amount"), F.col("pax"),
-                                              F.col("subtotal_paid"), F.col("subtotal")))
+    amount = (full_share(F.col("per_person_amount"), F.col("pax")) if full else
+              prorated(F.col("per_person_amount"), F.col("pax"), F.col("subtotal_paid"), F.col("subtotal")))
+    rows = rows.withColumn("amount", amount)
     return rows.filter(F.col("amount") > 0)
 
 

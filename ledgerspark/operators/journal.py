@@ -29,7 +29,7 @@ from ..functions.text import contains_ci
 from .fees import allocations, with_prorated_fees
 from .reports import PAYMENT, REFUND, exclude_affiliate_collected, is_direct
 
-SECTIONS = ("tour_revenue", "fee_revenue", "tax", "processing_fee", "clearing", "rounding")
+SECTIONS = ("tour_revenue", "fee_revenue", "tax", "processing_fee", "clearing", "affiliate", "rounding")
 SECTION_ORDER = {name: i + 1 for i, name in enumerate(SECTIONS)}
 
 # The three special accounts: mapping type, the key under which the journal
@@ -88,8 +88,9 @@ def tour_revenue_lines(collected: DataFrame, group: list[str]) -> DataFrame:
     return _two_sided(sums, group, "tour_revenue", "item", "tour_revenue", F.lit("Tour Revenue - "))
 
 
-def fee_revenue_lines(collected: DataFrame, schedule: DataFrame, group: list[str]) -> DataFrame:
-    alloc = allocations(collected, schedule)
+def fee_revenue_lines(collected: DataFrame, schedule: DataFrame, group: list[str], full: bool = False
+                      ) -> DataFrame:
+    alloc = allocations(collected, schedule, full)
     kind, amt = F.col("payment_or_refund"), F.col("amount")
     sums = alloc.groupBy(*group, "fee_name").agg(
         F.sum(F.when(kind == PAYMENT, amt)).alias("credit"),
@@ -195,13 +196,18 @@ def base_lines(sales: DataFrame, schedule: DataFrame, mappings: DataFrame, group
                include_processing_fees: bool = True) -> DataFrame:
     """All journal lines except rounding, with accounts resolved."""
     collected = collected_with_fees(sales, schedule)
+    return resolve(_section_lines(collected, schedule, group, include_processing_fees),
+                   account_lookup(mappings))
+
+
+def _section_lines(collected: DataFrame, schedule: DataFrame, group: list[str],
+                   include_processing_fees: bool, full: bool = False) -> DataFrame:
     totals = payment_type_totals(collected, group, include_processing_fees)
-    lines = (tour_revenue_lines(collected, group)
-             .unionByName(fee_revenue_lines(collected, schedule, group))
-             .unionByName(tax_lines(collected, group))
-             .unionByName(processing_fee_lines(totals, group))
-             .unionByName(clearing_lines(totals, group)))
-    return resolve(lines, account_lookup(mappings))
+    return (tour_revenue_lines(collected, group)
+            .unionByName(fee_revenue_lines(collected, schedule, group, full))
+            .unionByName(tax_lines(collected, group))
+            .unionByName(processing_fee_lines(totals, group))
+            .unionByName(clearing_lines(totals, group)))
 
 
 def rounding_lines(lines: DataFrame, mappings: DataFrame, group: list[str]) -> DataFrame:
@@ -401,3 +407,57 @@ def payout_check(sales: DataFrame, payouts: DataFrame, period_from=None, period_
     return typed(out, "card_net decimal(24,2), first_day_refunds decimal(24,2), "
                       "payout_net decimal(24,2), gap decimal(24,2), gap_status string, "
                       "card_fees decimal(24,2), payout_fees decimal(24,2)")
+
+
+# ------------------------------------------------------- full-fee variant
+
+AFFILIATE_EXPENSE = "Affiliate Commission Expense"
+
+
+def affiliate_lines(direct_and_named: DataFrame, group: list[str]) -> DataFrame:
+    """Commission expense, payable and receivable lines per named affiliate."""
+    rows = direct_and_named.filter(F.col("affiliate").isNotNull() & (F.col("affiliate") != ""))
+    rec, got = F.col("receivable_from_affiliate"), F.col("received_from_affiliate")
+    pay, paid = F.col("payable_to_affiliate"), F.col("paid_to_affiliate")
+    collects = (rec > 0) | (got > 0)
+    owes = ~collects & ((pay > 0) | (paid > 0))
+    commission = F.when(collects, F.col("total_paid") - (rec + got)).when(owes, pay + paid).otherwise(F.lit(0))
+    per = rows.groupBy(*group, "affiliate").agg(
+        F.sum(F.when(commission > 0, commission)).alias("commission"),
+        F.sum(F.when(collects, rec + got)).alias("receivable"),
+        F.sum(F.when(owes, pay + paid)).alias("payable"))
+    legs = F.explode(F.array(
+        F.struct(F.lit(1).alias("leg"), F.lit("debit").alias("side"), F.col("commission").alias("amount"),
+                 F.lit(AFFILIATE_EXPENSE).alias("fallback")),
+        F.struct(F.lit(2).alias("leg"),
+                 F.when(F.coalesce(F.col("payable"), F.lit(0)) > 0, "credit").otherwise("debit").alias("side"),
+                 F.col("commission").alias("amount"),
+                 F.when(F.coalesce(F.col("payable"), F.lit(0)) > 0,
+                        F.concat(F.lit("Affiliate Payable - "), F.col("affiliate")))
+                 .otherwise(F.concat(F.lit("Affiliate Receivable - "), F.col("affiliate"))).alias("fallback")),
+        F.struct(F.lit(3).alias("leg"), F.lit("debit").alias("side"), F.col("receivable").alias("amount"),
+                 F.concat(F.lit("Affiliate Receipts - "), F.col("affiliate")).alias("fallback"))))
+    out = per.select(*group, "affiliate", legs.alias("l")).filter(F.col("l.amount") > 0)
+    return out.select(*group, F.lit("affiliate").alias("section"), F.col("affiliate").alias("line_key"),
+                      F.col("l.leg").alias("leg"), F.col("l.side").alias("side"),
+                      F.lit("affiliate").alias("mapping_type"), F.col("affiliate").alias("map_item"),
+                      F.col("l.fallback").alias("fallback"), _cents(F.col("l.amount")).alias("amount"))
+
+
+def full_fee_journal_lines(sales: DataFrame, schedule: DataFrame, mappings: DataFrame,
+                           group: list[str] | None = None, include_processing_fees: bool = True) -> DataFrame:
+    """The older journal: full fees (ratio 1) on direct rows, plus affiliate lines.
+
+    An affiliate's commission is debited to expense and credited to its payable
+    (or debited to its receivable), and its collections are debited as
+    receipts, so a journal with affiliate collections does not balance; the
+    balance check reports it.
+    """
+    group = list(group or [])
+    direct = sales.filter(is_direct())
+    with_fees = with_prorated_fees(direct, schedule, full=True)
+    lines = _section_lines(with_fees, schedule, group, include_processing_fees, full=True)
+    lines = lines.unionByName(affiliate_lines(sales, group))
+    lines = resolve(lines, account_lookup(mappings))
+    lines = lines.unionByName(rounding_lines(lines, mappings, group))
+    return number_lines(lines, group)

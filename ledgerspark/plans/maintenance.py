@@ -127,5 +127,43 @@ def fees_table(spark: SparkSession, base: str) -> DataFrame:
     return typed(Tables(spark, base)["fees"], "id bigint, name string, per_person_amount decimal(14,2)")
 
 
-def write_dir(spark: SparkSession, job: str) -> str:
-    return os.path.join(new_run_dir(spark, job))
+# ------------------------------------------------------------- whole jobs
+
+def accounts_refresh(spark: SparkSession, current: DataFrame, landed_documents: DataFrame,
+                     table_dir: str | None = None, scope=None) -> DataFrame:
+    """Read a landed account list, classify it, deactivate stored accounts in scope, upsert.
+
+    ``landed_documents`` holds one JSON document per row (``doc_no``, ``value``).
+    Returns the next accounts snapshot with each account's category.
+    """
+    landed = mt.read_accounts(landed_documents)
+    nxt = mt.sync_accounts(current, landed, scope)
+    cats = mt.classify_accounts(nxt).select("account_id", "category")
+    out = nxt.join(cats, "account_id", "left")
+    table_dir = table_dir or new_run_dir(spark, "gl_accounts")
+    path = writers.write_version(out, table_dir)
+    return spark.read.parquet(path)
+
+
+def catalog_update(spark: SparkSession, tours: DataFrame, fees: DataFrame, tour_fees: DataFrame,
+                   changes: DataFrame, edited_matrix: DataFrame, table_dir: str | None = None) -> DataFrame:
+    """Apply tour and fee changes, then replace the bridge from the edited matrix.
+
+    Bridge pairs whose tour or fee no longer exists are dropped.  Writes the
+    next versions of tours, fees and tour_fees; returns one row per change
+    (catalogue changes with their status, then added and removed pairs).
+    """
+    next_tours, next_fees, statuses = mt.apply_catalog_changes(tours, fees, changes)
+    pair_changes, wanted = mt.diff_fee_assignments(edited_matrix, tour_fees)
+    bridge = (wanted.join(next_tours.select(F.col("id").alias("tour_id")), "tour_id", "left_semi")
+              .join(next_fees.select(F.col("id").alias("fee_id")), "fee_id", "left_semi"))
+    table_dir = table_dir or new_run_dir(spark, "catalog")
+    writers.write_version(next_tours, os.path.join(table_dir, "tours"))
+    writers.write_version(next_fees, os.path.join(table_dir, "fees"))
+    writers.write_version(bridge.select("tour_id", "fee_id"), os.path.join(table_dir, "tour_fees"))
+    report = statuses.select(F.concat_ws(":", "entity", "op").alias("change"), F.col("id"),
+                             F.col("name"), F.col("status"), F.lit(None).cast("bigint").alias("fee_id"))
+    pairs = pair_changes.select(F.concat(F.lit("tour_fee:"), F.col("change")).alias("change"),
+                                F.col("tour_id").alias("id"), F.lit(None).cast("string").alias("name"),
+                                F.lit("applied").alias("status"), "fee_id")
+    return report.unionByName(pairs)

@@ -397,3 +397,11 @@ def sales_report_exports(spark: SparkSession, base: str, out_dir: str | None = N
 
 def read_accounts_dims(spark: SparkSession, base: str) -> DataFrame:
     return read_active_accounts(Tables(spark, base)["gl_accounts"])
+
+
+def journal_full_fee(spark: SparkSession, base: str, entry_number: str = DEFAULT_ENTRY_NUMBER,
+                     entry_date=DEFAULT_ENTRY_DATE) -> DataFrame:
+    """The older journal variant: full fees on direct rows plus affiliate lines."""
+    i = SalesInputs(spark, base)
+    lines = jr.full_fee_journal_lines(i.sales, i.schedule, i.mappings)
+    return typed(jr.export_rows(lines, entry_number, entry_date), EXPORT_ROWS)
