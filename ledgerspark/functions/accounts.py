@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .text import strip
+
 # Default clearing account per payment type: ordered (keyword, account) pairs.
 # An exact keyword match wins; otherwise the first keyword the type contains.
 PAYMENT_ACCOUNT_RULES = (
@@ -31,7 +33,7 @@ DEFAULT_PAYMENT_ACCOUNT = "Accounts Receivable"
 
 def default_payment_account(c: Column | str) -> Column:
     """Default ledger account of a payment type by the ordered keyword rules."""
-    t = F.lower(F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"^\s+|\s+$", ""))
+    t = F.lower(strip(c))
     expr = None
     for key, account in PAYMENT_ACCOUNT_RULES:
         expr = F.when(t == key, account) if expr is None else expr.when(t == key, account)

@@ -36,12 +36,13 @@ def mine_booking_id(dedicated: str = "fh_booking_id", doc_number: str = "txn_num
     branches = [
         (~is_blank(ded), strip(ded)),
         (doc.contains("FH-"), doc),
-        (doc.rlike("^#[0-9]+$"), F.substring(doc, 2, 1 << 20)),
+        (doc.startswith("#") & doc.rlike("^#[0-9]+$"), F.substring(doc, 2, 1 << 20)),
     ]
     for name in cells:
         cell = F.col(name)
         branches.append((cell.contains("FH-"), strip(cell)))
-        branches.append((cell.rlike("#[0-9]{8,}"), _hash_digits(cell, 8)))
+        # The substring test is cheap and rules out most cells before the regex runs.
+        branches.append((cell.contains("#") & cell.rlike("#[0-9]{8,}"), _hash_digits(cell, 8)))
     expr = None
     for cond, value in branches:
         cond = F.coalesce(cond, F.lit(False))

@@ -20,26 +20,34 @@ from pyspark.sql import functions as F
 MONEY = "decimal(14,2)"
 SUM = "decimal(24,2)"
 
-_SIGNED_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_UNSIGNED_NUMBER = r"^[+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Characters a number may consist of once symbols are removed; the decimal
+# cast then checks the layout (one point, sign first).  Exponents are not
+# money, so the letter e never passes the character check.
+_SIGNED_CHARS = "0123456789.+-"
+_UNSIGNED_CHARS = "0123456789.+"
+_WHITESPACE = " \t\n\r\f\v"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _only(text: Column, chars: str) -> Column:
+    return F.length(F.translate(text, chars, "")) == 0
+
+
 def money_or_null(c: Column | str) -> Column:
     """Null mode: signed decimal after removing ``$`` and ``,``; bad text is null."""
-    body = F.regexp_replace(F.regexp_replace(_col(c), r"[$,]", ""), r"^\s+|\s+$", "")
-    return F.when(body.rlike(_SIGNED_NUMBER), body.try_cast(MONEY))
+    body = F.trim(F.translate(_col(c), "$,", ""), F.lit(_WHITESPACE))
+    return F.when(_only(body, _SIGNED_CHARS) & (body != ""), body.try_cast(MONEY))
 
 
 def money_or_zero(c: Column | str) -> Column:
     """Zero mode: strip symbols and minus signs, 0 on bad text, sign from a leading ``-``."""
     raw = _col(c)
-    body = F.regexp_replace(raw, r"[$,\"\s-]", "")
-    value = F.when(body.rlike(_UNSIGNED_NUMBER), body.try_cast(MONEY))
-    value = F.coalesce(value, F.lit(0).cast(MONEY))
+    body = F.translate(raw, "$,\"-" + _WHITESPACE, "")
+    value = F.coalesce(F.when(_only(body, _UNSIGNED_CHARS) & (body != ""), body.try_cast(MONEY)),
+                       F.lit(0).cast(MONEY))
     return F.when(raw.startswith("-"), -value).otherwise(value).cast(MONEY)
 
 

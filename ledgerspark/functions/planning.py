@@ -19,17 +19,50 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def broadcast_small(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """Hint ``df`` for broadcast only when its estimated size is under the limit."""
+def leaf_bytes(df: DataFrame) -> int | None:
+    """Summed size estimates of the tables a plan reads (its leaves)."""
+    try:
+        it = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
+        total = 0
+        while it.hasNext():
+            total += int(it.next().stats().sizeInBytes().toString())
+        return total
+    except Exception:
+        return None
+
+
+def broadcast_small(df: DataFrame, limit: int | None = None, from_dimensions: bool = False) -> DataFrame:
+    """Hint ``df`` for broadcast only when its size is known to be under the limit.
+
+    The size is Catalyst's estimate of ``df``.  With ``from_dimensions`` it is
+    the size of the tables ``df`` reads: a table built from small dimensions
+    by filters, projections, aggregations and joins on their unique keys is
+    never larger than those dimensions, while Catalyst's estimate of such a
+    join multiplies its inputs.  Otherwise the join is left to the planner and
+    to adaptive execution, which sees real sizes.
+    """
     spark = df.sparkSession
     if limit is None:
         limit = int(spark.conf.get("ledgerspark.broadcast.maxBytes", str(BROADCAST_LIMIT_BYTES)))
-    size = estimated_bytes(df)
+    size = leaf_bytes(df) if from_dimensions else estimated_bytes(df)
     if size is not None and size <= limit:
         return F.broadcast(df)
     return df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results that several outputs of one job read
+    (a journal's pre-aggregated measures, per-booking aggregates): later
+    stages read the checkpoint instead of rescanning and re-parsing the
+    exports, and a lost executor recomputes nothing before this point.
+    """
+    from ..session import shared_dir
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def typed(df: DataFrame, ddl: str) -> DataFrame:
     """Select and cast the columns of a DDL list, in that order."""
     cols = []

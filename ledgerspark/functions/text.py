@@ -10,9 +10,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WHITESPACE = " \t\n\r\f\v"
+
+
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -22,7 +25,7 @@ def is_blank(c: Column | str) -> Column:
 
 def booking_key(c: Column | str) -> Column:
     """Booking ID as the systems compare it: every ``#`` removed, then stripped."""
-    return strip(F.regexp_replace(_col(c), "#", ""))
+    return strip(F.translate(_col(c), "#", ""))
 
 
 def flag_in(c: Column | str, *values: str) -> Column:

@@ -65,7 +65,7 @@ def with_prorated_fees(sales: DataFrame, schedule: DataFrame, full: bool = False
 
     With ``full`` the ratio is fixed at 1, so ``fee`` is the booking's whole fees.
     """
-    per_tour = broadcast_small(fees_per_tour(schedule))
+    per_tour = broadcast_small(fees_per_tour(schedule), from_dimensions=True)
     base = sales.drop("fees_per_person", "fee")
     joined = base.join(per_tour, base["item"] == per_tour["tour_name"], "left").drop("tour_name")
     fpp = F.coalesce(F.col("fees_per_person"), F.lit(0).cast("decimal(24,2)"))
@@ -86,8 +86,8 @@ def allocations(sales: DataFrame, schedule: DataFrame, full: bool = False) -> Da
     Keeps every sales column, so callers can group by kind, month or channel.
     With ``full`` each share is the whole fee (ratio 1).
     """
-    per_tour = broadcast_small(fees_per_tour(schedule))
-    sched = broadcast_small(schedule)
+    per_tour = broadcast_small(fees_per_tour(schedule), from_dimensions=True)
+    sched = broadcast_small(schedule, from_dimensions=True)
     eligible = (sales.drop("fees_per_person", "fee").filter(F.col("pax") > 0)
                 .join(per_tour, sales["item"] == per_tour["tour_name"], "inner")
                 .filter(F.col("fees_per_person") > 0).drop("tour_name", "fees_per_person"))
@@ -106,7 +106,7 @@ def allocate_fees(sales: DataFrame, schedule: DataFrame) -> DataFrame:
 
 def full_fees(sales: DataFrame, schedule: DataFrame) -> DataFrame:
     """Adds ``total_fees``: the tour's full per-person fees x pax (pax > 0), unprorated."""
-    per_tour = broadcast_small(fees_per_tour(schedule))
+    per_tour = broadcast_small(fees_per_tour(schedule), from_dimensions=True)
     joined = sales.join(per_tour, sales["item"] == per_tour["tour_name"], "left").drop("tour_name")
     total = F.when(F.col("pax") > 0, F.coalesce(F.col("fees_per_person"), F.lit(0)) * F.col("pax"))
     return joined.withColumn("total_fees", F.coalesce(total, F.lit(0)).cast("decimal(24,2)")

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from ..functions.accounts import default_payment_account
 from ..functions.money import SUM, zero_sum
-from ..functions.planning import broadcast_small, typed
-from ..functions.text import contains_ci
-from .fees import allocations, with_prorated_fees
+from ..functions.planning import broadcast_small, materialize, typed
+from ..functions.text import contains_ci, strip
+from .fees import FEE, full_share, prorated, with_prorated_fees
 from .reports import PAYMENT, REFUND, exclude_affiliate_collected, is_direct
 
 SECTIONS = ("tour_revenue", "fee_revenue", "tax", "processing_fee", "clearing", "affiliate", "rounding")
@@ -79,28 +79,76 @@ def collected_with_fees(sales: DataFrame, schedule: DataFrame) -> DataFrame:
     return with_prorated_fees(exclude_affiliate_collected(sales, "any"), schedule)
 
 
-def tour_revenue_lines(collected: DataFrame, group: list[str]) -> DataFrame:
-    kind, sp, fee = F.col("payment_or_refund"), F.col("subtotal_paid"), F.col("fee")
-    credit_row = F.when((kind == PAYMENT) & (sp - fee > 0), sp - fee)
-    debit_row = F.when((kind == REFUND) & (sp + fee < 0), sp + fee)
-    sums = collected.groupBy(*group, "item").agg(
-        F.sum(credit_row).alias("credit"), (-F.sum(debit_row)).alias("debit"))
+_FEE_ELEMENT = "struct<fee_name:string,amount:decimal(28,6)>"
+
+
+def journal_cube(rows: DataFrame, schedule: DataFrame, group: list[str], full: bool = False) -> DataFrame:
+    """Every journal measure, pre-aggregated in one pass over the transactions.
+
+    ``rows`` are the journal's sales rows with their ``fee`` (prorated, or
+    whole with ``full``).  Each row also yields one element per named fee of
+    its tour (the allocation, rounded per row and fee), so tour, fee, tax and
+    payment-type lines all come from a single scan and a single shuffle.  The
+    result has one row per (group, item, payment type, kind, fee name) and is
+    as small as the business's distinct keys; every journal section is an
+    aggregate of it.
+    """
+    fee_lists = schedule.groupBy("tour_name").agg(
+        F.collect_list(F.struct("fee_name", "per_person_amount")).alias("_fees"))
+    j = rows.join(broadcast_small(fee_lists, from_dimensions=True), rows["item"] == fee_lists["tour_name"], "left")
+    pax, sp, sub = F.col("pax"), F.col("subtotal_paid"), F.col("subtotal")
+    share = (lambda f: full_share(f["per_person_amount"], pax)) if full else (
+        lambda f: prorated(f["per_person_amount"], pax, sp, sub))
+    eligible = (pax > 0) & (F.col("fees_per_person") > 0)
+    fee_elements = F.when(eligible, F.filter(F.transform(F.coalesce(F.col("_fees"), F.array()), lambda f: F.struct(
+        f["fee_name"].alias("fee_name"), share(f).cast(FEE).alias("amount"))), lambda e: e["amount"] > 0)
+    ).otherwise(F.array().cast(f"array<{_FEE_ELEMENT}>"))
+    base = F.struct(F.lit(None).cast("string").alias("fee_name"), F.lit(None).cast(FEE).alias("amount"))
+    kind, fee = F.col("payment_or_refund"), F.col("fee")
+    kind_key = F.when(kind == PAYMENT, PAYMENT).when(kind == REFUND, REFUND).otherwise("other")
+    exploded = j.select(
+        *group, "item", F.coalesce(F.col("payment_type"), F.lit("Unknown")).alias("payment_type"),
+        kind_key.alias("kind"), is_direct().alias("_direct"),
+        F.when((kind == PAYMENT) & (sp - fee > 0), sp - fee).alias("_credit"),
+        F.when((kind == REFUND) & (sp + fee < 0), sp + fee).alias("_debit"),
+        F.col("tax_paid"), (sp + F.col("tax_paid")).alias("_gross"), F.col("processing_fee"),
+        F.explode(F.concat(F.array(base), fee_elements)).alias("e"))
+    is_base = F.col("e.fee_name").isNull()
+
+    def base_sum(c):
+        return F.sum(F.when(is_base, F.col(c)))
+
+    return exploded.groupBy(*group, "item", "payment_type", "kind", F.col("e.fee_name").alias("fee_name")).agg(
+        base_sum("_credit").alias("credit"), base_sum("_debit").alias("debit"),
+        base_sum("tax_paid").alias("tax"), base_sum("_gross").alias("gross"),
+        base_sum("processing_fee").alias("processing_fee"),
+        F.count_if(is_base & F.col("_direct")).alias("direct_rows"),
+        F.sum(F.col("e.amount")).alias("fee_amount"))
+
+
+def _base(cube: DataFrame) -> DataFrame:
+    return cube.filter(F.col("fee_name").isNull())
+
+
+def tour_revenue_lines(cube: DataFrame, group: list[str]) -> DataFrame:
+    """Per tour: credit ex-fee payments (rows > 0), debit ex-fee refunds (rows < 0)."""
+    sums = _base(cube).groupBy(*group, "item").agg(
+        F.sum("credit").alias("credit"), (-F.sum("debit")).alias("debit"))
     return _two_sided(sums, group, "tour_revenue", "item", "tour_revenue", F.lit("Tour Revenue - "))
 
 
-def fee_revenue_lines(collected: DataFrame, schedule: DataFrame, group: list[str], full: bool = False
-                      ) -> DataFrame:
-    alloc = allocations(collected, schedule, full)
-    kind, amt = F.col("payment_or_refund"), F.col("amount")
-    sums = alloc.groupBy(*group, "fee_name").agg(
+def fee_revenue_lines(cube: DataFrame, group: list[str]) -> DataFrame:
+    """Per fee name across tours: credit allocated payment fees, debit refund fees."""
+    kind, amt = F.col("kind"), F.col("fee_amount")
+    sums = cube.filter(F.col("fee_name").isNotNull()).groupBy(*group, "fee_name").agg(
         F.sum(F.when(kind == PAYMENT, amt)).alias("credit"),
         F.sum(F.when(kind == REFUND, amt)).alias("debit"))
     return _two_sided(sums, group, "fee_revenue", "fee_name", "fee_revenue", F.lit("Fee Revenue - "))
 
 
-def tax_lines(collected: DataFrame, group: list[str]) -> DataFrame:
-    kind, tax = F.col("payment_or_refund"), F.col("tax_paid")
-    sums = collected.groupBy(*group).agg(
+def tax_lines(cube: DataFrame, group: list[str]) -> DataFrame:
+    kind, tax = F.col("kind"), F.col("tax")
+    sums = _base(cube).groupBy(*group).agg(
         F.sum(F.when(kind == PAYMENT, tax)).alias("credit"),
         F.abs(F.sum(F.when(kind == REFUND, tax))).alias("debit"))
     legs = F.explode(F.array(
@@ -113,25 +161,17 @@ def tax_lines(collected: DataFrame, group: list[str]) -> DataFrame:
                                      _cents(F.col("l.amount"))))
 
 
-def payment_type_totals(collected: DataFrame, group: list[str], include_processing_fees: bool = True
+def payment_type_totals(cube: DataFrame, group: list[str], include_processing_fees: bool = True
                         ) -> DataFrame:
     """Per payment type: gross (paid + tax), processing fee and net, over summarised tours.
 
-    Only items with a direct row among the collected rows count (the tours of
-    the tour summary); the item list is an aggregate, broadcast after a check.
+    Only items with a direct row count (the tours of the tour summary).
     """
-    items = (collected.groupBy(*group, "item").agg(F.count_if(is_direct()).alias("_d"))
-             .filter(F.col("_d") > 0).select(*[F.col(g).alias(f"_g_{g}") for g in group],
-                                              F.col("item").alias("_item")))
-    items = broadcast_small(items)
-    cond = collected["item"] == items["_item"]
-    for g in group:
-        cond = cond & collected[g].eqNullSafe(items[f"_g_{g}"])
-    rows = collected.join(items, cond, "left_semi")
-    ptype = F.coalesce(F.col("payment_type"), F.lit("Unknown"))
+    base = _base(cube)
+    w = Window.partitionBy(*group, "item")
+    rows = base.withColumn("_item_direct", F.sum("direct_rows").over(w)).filter(F.col("_item_direct") > 0)
     fee = zero_sum(F.col("processing_fee")) if include_processing_fees else F.lit(0).cast(SUM)
-    out = rows.groupBy(*group, ptype.alias("payment_type")).agg(
-        zero_sum(F.col("subtotal_paid") + F.col("tax_paid")).alias("gross"), fee.alias("fee"))
+    out = rows.groupBy(*group, "payment_type").agg(zero_sum(F.col("gross")).alias("gross"), fee.alias("fee"))
     return out.withColumn("net", (F.col("gross") + F.col("fee")).cast(SUM))
 
 
@@ -179,12 +219,13 @@ def account_lookup(mappings: DataFrame) -> DataFrame:
 
 def resolve(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Attach account, account_id (blank as null) and source to journal lines."""
-    lk = broadcast_small(lookup.select(F.col("mapping_type").alias("_mt"), F.col("item").alias("_mi"),
-                                       F.col("account").alias("_acct"), F.col("account_id").alias("_aid")))
+    lk = lookup.select(F.col("mapping_type").alias("_mt"), F.col("item").alias("_mi"),
+                       F.col("account").alias("_acct"), F.col("account_id").alias("_aid"))
+    lk = broadcast_small(lk, from_dimensions=True)
     key = F.coalesce(F.col("map_item"), F.lit("*"))
     j = lines.join(lk, (lines["mapping_type"] == lk["_mt"]) & (key == lk["_mi"]), "left")
     found = F.col("_mt").isNotNull()
-    aid = F.when(found & (F.regexp_replace(F.col("_aid"), r"^\s+|\s+$", "") != ""), F.col("_aid"))
+    aid = F.when(found & (strip("_aid") != ""), F.col("_aid"))
     return j.withColumns({
         "account": F.when(found, F.col("_acct")).otherwise(F.col("fallback")),
         "account_id": aid,
@@ -195,17 +236,16 @@ def resolve(lines: DataFrame, lookup: DataFrame) -> DataFrame:
 def base_lines(sales: DataFrame, schedule: DataFrame, mappings: DataFrame, group: list[str],
                include_processing_fees: bool = True) -> DataFrame:
     """All journal lines except rounding, with accounts resolved."""
-    collected = collected_with_fees(sales, schedule)
-    return resolve(_section_lines(collected, schedule, group, include_processing_fees),
-                   account_lookup(mappings))
+    cube = materialize(journal_cube(collected_with_fees(sales, schedule), schedule, group))
+    return resolve(section_lines(cube, group, include_processing_fees), account_lookup(mappings))
 
 
-def _section_lines(collected: DataFrame, schedule: DataFrame, group: list[str],
-                   include_processing_fees: bool, full: bool = False) -> DataFrame:
-    totals = payment_type_totals(collected, group, include_processing_fees)
-    return (tour_revenue_lines(collected, group)
-            .unionByName(fee_revenue_lines(collected, schedule, group, full))
-            .unionByName(tax_lines(collected, group))
+def section_lines(cube: DataFrame, group: list[str], include_processing_fees: bool = True) -> DataFrame:
+    """Tour, fee, tax, processing-fee and clearing lines, all from one journal cube."""
+    totals = payment_type_totals(cube, group, include_processing_fees)
+    return (tour_revenue_lines(cube, group)
+            .unionByName(fee_revenue_lines(cube, group))
+            .unionByName(tax_lines(cube, group))
             .unionByName(processing_fee_lines(totals, group))
             .unionByName(clearing_lines(totals, group)))
 
@@ -455,8 +495,8 @@ def full_fee_journal_lines(sales: DataFrame, schedule: DataFrame, mappings: Data
     """
     group = list(group or [])
     direct = sales.filter(is_direct())
-    with_fees = with_prorated_fees(direct, schedule, full=True)
-    lines = _section_lines(with_fees, schedule, group, include_processing_fees, full=True)
+    cube = materialize(journal_cube(with_prorated_fees(direct, schedule, full=True), schedule, group, full=True))
+    lines = section_lines(cube, group, include_processing_fees)
     lines = lines.unionByName(affiliate_lines(sales, group))
     lines = resolve(lines, account_lookup(mappings))
     lines = lines.unionByName(rounding_lines(lines, mappings, group))

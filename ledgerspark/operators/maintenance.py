@@ -121,7 +121,7 @@ def _by_name(accounts: DataFrame) -> DataFrame:
 
 
 def _fill(mappings: DataFrame, accounts: DataFrame) -> DataFrame:
-    lk = broadcast_small(_by_name(accounts))
+    lk = broadcast_small(_by_name(accounts), from_dimensions=True)
     j = mappings.join(lk, mappings["account"] == lk["_acct_name"], "left")
     aid = F.when(~is_blank("account_id"), F.col("account_id")).otherwise(F.coalesce(F.col("_acct_id"), F.lit("")))
     atype = F.when(F.col("mapping_type").isin(*REVENUE_TYPES), F.lit("revenue")).otherwise(
@@ -196,7 +196,7 @@ def mapping_status(sales: DataFrame, fees: DataFrame, mappings: DataFrame) -> Da
     keys = keys.unionByName(fallback).distinct()
     mapped = (active.filter(~is_blank("account")).groupBy("mapping_type", "item")
               .agg(F.min("account").alias("account")))
-    out = keys.join(broadcast_small(mapped), ["mapping_type", "item"], "left").withColumn(
+    out = keys.join(broadcast_small(mapped, from_dimensions=True), ["mapping_type", "item"], "left").withColumn(
         "status", F.when(F.col("account").isNotNull(), "Mapped").otherwise("Unmapped"))
     return typed(out, "mapping_type string, item string, status string, account string")
 
@@ -214,9 +214,9 @@ def tour_fee_matrix(tours: DataFrame, fees: DataFrame, tour_fees: DataFrame) ->
         F.lit(" Y:$"), _price("youth_price"), F.lit(" C:$"), _price("child_price")).alias("pricing"))
     f = fees.select(F.col("id").alias("fee_id"), F.concat(
         F.col("name"), F.lit(" ($"), plain_amount(F.col("per_person_amount")), F.lit(")")).alias("fee_label"))
-    pairs = broadcast_small(t).crossJoin(broadcast_small(f))
+    pairs = broadcast_small(t, from_dimensions=True).crossJoin(broadcast_small(f, from_dimensions=True))
     bridge = tour_fees.select("tour_id", "fee_id").distinct().withColumn("assigned", F.lit(True))
-    out = pairs.join(broadcast_small(bridge), ["tour_id", "fee_id"], "left").withColumn(
+    out = pairs.join(broadcast_small(bridge, from_dimensions=True), ["tour_id", "fee_id"], "left").withColumn(
         "assigned", F.coalesce(F.col("assigned"), F.lit(False)))
     return typed(out, "tour_id bigint, tour_name string, pricing string, fee_id bigint, fee_label string, "
                       "assigned boolean")

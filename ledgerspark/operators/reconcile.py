@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import SUM, zero_sum
 from ..functions.planning import typed
+from ..functions.text import strip
 
 TOLERANCE = 0.01
 
@@ -366,6 +367,6 @@ def reconciliation_summary(reports: dict[str, DataFrame]) -> DataFrame:
 def notes_coverage(with_notes: DataFrame) -> DataFrame:
     out = with_notes.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.regexp_replace(F.col("notes"), r"^\s+|\s+$", "") != "").alias("with_notes"),
+        F.count_if(strip("notes") != "").alias("with_notes"),
     )
     return typed(out, "rows bigint, with_notes bigint")

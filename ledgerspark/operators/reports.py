@@ -96,7 +96,7 @@ def tour_fee_split(summary: DataFrame, schedule: DataFrame) -> DataFrame:
     per_tour = (schedule.groupBy("tour_name").agg(
         F.sum("per_person_amount").cast("decimal(24,2)").alias("fees_per_person"),
         F.array_sort(F.collect_list(F.struct("fee_name", "per_person_amount"))).alias("fees")))
-    j = summary.join(broadcast_small(per_tour), summary["item"] == per_tour["tour_name"], "left")
+    j = summary.join(broadcast_small(per_tour, from_dimensions=True), summary["item"] == per_tour["tour_name"], "left")
     has = F.col("tour_name").isNotNull()
     fee_rev = (F.col("fees_per_person") * F.col("pax")).cast(SUM)
     positive = F.filter("fees", lambda x: x["per_person_amount"] * F.col("pax") > 0)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.planning import typed
-from ..functions.text import flag_in, is_cancelled
+from ..functions.text import flag_in, is_cancelled, strip
 from ..operators import notes as notes_ops
 from ..operators import reconcile as rec
 from ..sinks import writers
@@ -249,7 +249,7 @@ def void_requests(spark: SparkSession, base: str, out_dir: str | None = None) ->
     """
     i = ReconciliationInputs(spark, base)
     pairs = rec.cancelled_but_open(i.bookings, i.ledger)
-    docs = (pairs.select(F.regexp_replace("txn_number", r"^\s+|\s+$", "").alias("doc_number"))
+    docs = (pairs.select(strip("txn_number").alias("doc_number"))
             .filter(F.col("doc_number").isNotNull() & (F.col("doc_number") != "")).distinct())
     out_dir = out_dir or new_run_dir(spark, "void_requests")
     requests = docs.select("doc_number", F.to_json(F.struct(

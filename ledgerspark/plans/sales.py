@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.accounts import default_payment_account
-from ..functions.planning import typed
+from ..functions.planning import materialize, typed
 from ..operators import fees as fee_ops
 from ..operators import journal as jr
 from ..operators import reports as rp
@@ -204,8 +204,8 @@ def journal_details(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------- journals
 
-def _collected(i: SalesInputs) -> DataFrame:
-    return jr.collected_with_fees(i.sales, i.schedule)
+def _cube(i: SalesInputs) -> DataFrame:
+    return materialize(jr.journal_cube(jr.collected_with_fees(i.sales, i.schedule), i.schedule, []))
 
 
 def _resolved(i: SalesInputs, lines: DataFrame) -> DataFrame:
@@ -214,26 +214,26 @@ def _resolved(i: SalesInputs, lines: DataFrame) -> DataFrame:
 
 def tour_revenue_lines(spark: SparkSession, base: str) -> DataFrame:
     i = SalesInputs(spark, base)
-    out = _resolved(i, jr.tour_revenue_lines(_collected(i), []))
+    out = _resolved(i, jr.tour_revenue_lines(_cube(i), []))
     return typed(out.withColumnRenamed("line_key", "item"),
                  "item string, side string, account string, amount decimal(24,2)")
 
 
 def fee_revenue_lines(spark: SparkSession, base: str) -> DataFrame:
     i = SalesInputs(spark, base)
-    out = _resolved(i, jr.fee_revenue_lines(_collected(i), i.schedule, []))
+    out = _resolved(i, jr.fee_revenue_lines(_cube(i), []))
     return typed(out.withColumnRenamed("line_key", "fee_name"),
                  "fee_name string, side string, account string, amount decimal(24,2)")
 
 
 def tax_lines(spark: SparkSession, base: str) -> DataFrame:
     i = SalesInputs(spark, base)
-    return typed(_resolved(i, jr.tax_lines(_collected(i), [])),
+    return typed(_resolved(i, jr.tax_lines(_cube(i), [])),
                  "side string, account string, amount decimal(24,2)")
 
 
 def _totals(i: SalesInputs, include_processing_fees: bool = True) -> DataFrame:
-    return jr.payment_type_totals(_collected(i), [], include_processing_fees)
+    return jr.payment_type_totals(_cube(i), [], include_processing_fees)
 
 
 def payment_type_totals(spark: SparkSession, base: str, include_processing_fees: bool = True) -> DataFrame:

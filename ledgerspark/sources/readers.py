@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.ledger_ids import is_matchable, mine_booking_id
 from ..functions.planning import ddl_fields
@@ -34,14 +35,20 @@ def require_columns(df: DataFrame, columns, dataset: str) -> DataFrame:
 def conform(df: DataFrame, ddl: str, passthrough: bool = False) -> DataFrame:
     """Cast to the declared DDL columns in order; extra columns optionally kept."""
     fields = [f.strip().split(" ", 1) for f in ddl_fields(ddl)]
+    current = {f.name: f.dataType for f in df.schema.fields}
+    declared = [(n, T._parse_datatype_string(d)) for n, d in fields]
+    extra = [c for c in df.columns if c not in dict(declared)] if passthrough else []
+    if [n for n, _ in declared] + extra == df.columns and all(current[n] == t for n, t in declared):
+        return df
     cols = []
-    for name, dtype in fields:
-        cols.append(F.col(name).cast(dtype).alias(name) if name in df.columns
-                    else F.lit(None).cast(dtype).alias(name))
-    if passthrough:
-        declared = {n for n, _ in fields}
-        cols += [F.col(c) for c in df.columns if c not in declared]
-    return df.select(*cols)
+    for name, dtype in declared:
+        if name not in current:
+            cols.append(F.lit(None).cast(dtype).alias(name))
+        elif current[name] == dtype:
+            cols.append(F.col(name))
+        else:
+            cols.append(F.col(name).cast(dtype).alias(name))
+    return df.select(*cols, *[F.col(c) for c in extra])
 
 
 class Tables:
@@ -65,10 +72,12 @@ class Tables:
             df = self.spark.read.format(self.fmt).load(self.path(name))
             require_columns(df, schemas.REQUIRED.get(name, ()), name)
             ddl = schemas.TABLE_SCHEMAS.get(name)
-            self._cache[name] = conform(df, ddl, passthrough=True) if ddl else df
+            df = conform(df, ddl, passthrough=True) if ddl else df
+            self._cache[name] = df
         return self._cache[name]
 
 
+
 def read_banner_csv(spark: SparkSession, path: str, banner: str | None = None) -> DataFrame:
     """Read a CSV export whose header may follow one banner line.
 
