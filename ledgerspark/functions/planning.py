@@ -51,16 +51,23 @@ def broadcast_small(df: DataFrame, limit: int | None = None, from_dimensions: bo
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
-
-    Used for small intermediate results that several outputs of one job read
-    (a journal's pre-aggregated measures, per-booking aggregates): later
-    stages read the checkpoint instead of rescanning and re-parsing the
-    exports, and a lost executor recomputes nothing before this point.
+    """Compute ``df`` once as a Parquet table in the shared checkpoint folder.
+
+    Used for intermediate results that several outputs of one job read (a
+    journal's pre-aggregated measures, per-booking aggregates, keyed
+    bookings): later stages read the written table instead of rescanning and
+    re-parsing the exports, a lost executor recomputes nothing before this
+    point, and the table's real size guides later join choices.  One job
+    writes it; ``DataFrame.checkpoint`` would compute the plan twice.
     """
+    import os
+    import uuid
+
     from ..session import shared_dir
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "materialized", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def typed(df: DataFrame, ddl: str) -> DataFrame:
@@ -73,6 +80,7 @@ def typed(df: DataFrame, ddl: str) -> DataFrame:
 
 
 def ddl_fields(ddl: str) -> list[str]:
+    """Split a DDL column list at its top-level commas."""
     out, depth, cur = [], 0, []
     for ch in ddl:
         depth += ch in "<("

@@ -269,9 +269,9 @@ def journal_lines(sales: DataFrame, schedule: DataFrame, mappings: DataFrame, gr
                   include_processing_fees: bool = True) -> DataFrame:
     """Every line of the export journal, numbered in section order per journal."""
     group = list(group or [])
-    lines = base_lines(sales, schedule, mappings, group, include_processing_fees)
+    lines = materialize(base_lines(sales, schedule, mappings, group, include_processing_fees))
     lines = lines.unionByName(rounding_lines(lines, mappings, group))
-    return number_lines(lines, group)
+    return materialize(number_lines(lines, group))
 
 
 def _order_columns() -> list[Column]:
@@ -322,14 +322,14 @@ def posting_lines(sales: DataFrame, schedule: DataFrame, mappings: DataFrame, gr
                   include_processing_fees: bool = True) -> tuple[DataFrame, DataFrame]:
     """Posting lines (with account IDs, renumbered, rounding absorbed) and dropped lines."""
     group = list(group or [])
-    lines = number_lines(base_lines(sales, schedule, mappings, group, include_processing_fees), group)
+    lines = materialize(number_lines(base_lines(sales, schedule, mappings, group, include_processing_fees), group))
     pair = Window.partitionBy(*group, "section", "line_key")
     pair_ok = F.bool_and(F.col("account_id").isNotNull()).over(pair)
     keep = F.when(F.col("section") == "processing_fee", pair_ok).otherwise(F.col("account_id").isNotNull())
     marked = lines.withColumn("_keep", keep)
     dropped = marked.filter(~F.col("_keep")).drop("_keep")
     kept = marked.filter(F.col("_keep")).drop("_keep", "line_no")
-    return absorb_rounding(number_lines(kept, group), group), dropped
+    return materialize(absorb_rounding(number_lines(kept, group), group)), dropped
 
 
 def absorb_rounding(lines: DataFrame, group: list[str]) -> DataFrame:

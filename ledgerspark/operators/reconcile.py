@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import SUM, zero_sum
 from ..functions.planning import typed
-from ..functions.text import strip
+from ..functions.text import flag_in, strip
 
 TOLERANCE = 0.01
 
@@ -122,10 +122,28 @@ def cancelled_not_refunded(bookings: DataFrame, ledger_net: DataFrame) -> DataFr
                       "ledger_amount decimal(24,2)")
 
 
-def payments_by_booking(payments: DataFrame) -> DataFrame:
+def payments_by_kind(payments: DataFrame) -> DataFrame:
+    """Every payment measure per (booking, kind as exported), in one pass.
+
+    Both the per-booking summary and the per-kind report are sums of this
+    aggregate, so a job needing both parses the export once.
+    """
+    return payments.groupBy("booking_id", "kind").agg(
+        *[F.sum(c).alias(c) for c in ("gross", "net", "processing_fee", "payment_gross", "payment_net",
+                                      "payment_processing_fee", "refund_gross", "refund_net",
+                                      "refund_processing_fee", "tax_paid")],
+        F.count("payment_gross").alias("payment_count"),
+        F.count("refund_gross").alias("refund_count"),
+        F.count(F.lit(1)).alias("rows"),
+        F.min("created_at_date").alias("first_date"),
+        F.max("created_at_date").alias("last_date"),
+    ).withColumns({"is_payment": flag_in("kind", "payment"), "is_refund": flag_in("kind", "refund")})
+
+
+def payments_by_booking(payments: DataFrame, by_kind: DataFrame | None = None) -> DataFrame:
     """Per booking: gross, net and fee overall and per kind, tax, counts, dates, activity."""
-    p, r = F.col("is_payment"), F.col("is_refund")
-    out = payments.groupBy("booking_id").agg(
+    k = payments_by_kind(payments) if by_kind is None else by_kind
+    out = k.groupBy("booking_id").agg(
         zero_sum(F.col("gross")).alias("total_gross"),
         zero_sum(F.col("net")).alias("total_net"),
         zero_sum(F.col("processing_fee")).alias("total_fee"),
@@ -136,12 +154,12 @@ def payments_by_booking(payments: DataFrame) -> DataFrame:
         F.abs(zero_sum(F.col("refund_net"))).alias("refund_net"),
         F.abs(zero_sum(F.col("refund_processing_fee"))).alias("refund_fee"),
         zero_sum(F.col("tax_paid")).alias("tax_paid"),
-        F.count("payment_gross").alias("payment_count"),
-        F.count("refund_gross").alias("refund_count"),
-        F.count_if(p).alias("payment_rows"),
-        F.count_if(r).alias("refund_rows"),
-        F.min("created_at_date").alias("first_date"),
-        F.max("created_at_date").alias("last_date"),
+        F.sum("payment_count").alias("payment_count"),
+        F.sum("refund_count").alias("refund_count"),
+        F.coalesce(F.sum(F.when(F.col("is_payment"), F.col("rows"))), F.lit(0)).alias("payment_rows"),
+        F.coalesce(F.sum(F.when(F.col("is_refund"), F.col("rows"))), F.lit(0)).alias("refund_rows"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     ).withColumns({
         "activity": F.col("payment_gross") + F.col("refund_gross"),
         "net_amount": F.col("payment_net") - F.col("refund_net"),
@@ -258,13 +276,11 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     return typed(out, "payments_net decimal(24,2), refunds_net decimal(24,2), balance decimal(24,2)")
 
 
-def payments_by_booking_kind(payments: DataFrame) -> DataFrame:
-    out = payments.groupBy("booking_id", "kind").agg(
-        zero_sum(F.col("net")).alias("net"),
-        zero_sum(F.col("gross")).alias("gross"),
-        zero_sum(F.col("processing_fee")).alias("processing_fee"),
-        zero_sum(F.col("tax_paid")).alias("tax_paid"),
-    )
+def payments_by_booking_kind(payments: DataFrame, by_kind: DataFrame | None = None) -> DataFrame:
+    k = payments_by_kind(payments) if by_kind is None else by_kind
+    out = k.select("booking_id", "kind",
+                   *[F.coalesce(F.col(c), F.lit(0)).cast(SUM).alias(c) for c in ("net", "gross", "processing_fee",
+                                                                                 "tax_paid")])
     return typed(out, "booking_id string, kind string, net decimal(24,2), gross decimal(24,2), "
                       "processing_fee decimal(24,2), tax_paid decimal(24,2)")
 

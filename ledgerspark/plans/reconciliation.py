@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.planning import typed
+from ..functions.planning import materialize, typed
 from ..functions.text import flag_in, is_cancelled, strip
 from ..operators import notes as notes_ops
 from ..operators import reconcile as rec
@@ -227,19 +227,38 @@ def booking_reconciliation(spark: SparkSession, base: str, out_dir: str | None =
 
     The bundle holds one dataset per report (with its latest note attached),
     the status counts, payments by booking and kind and all current notes, plus
-    a manifest of row counts.  Returns the reports' row-count summary.
+    a manifest of row counts.  Returns the reports' row-count summary, read
+    from the manifest.
+
+    The keyed bookings, the matchable ledger rows, the per-booking payment
+    aggregate and the latest notes are each computed once into the shared
+    checkpoint folder; the seven outputs read those instead of re-parsing the
+    exports.
     """
     out_dir = out_dir or new_run_dir(spark, "booking_reconciliation")
     i = ReconciliationInputs(spark, base)
-    reports = _reports(i)
-    notes = i.notes
+    bookings = materialize(i.bookings.filter(F.col("booking_id").isNotNull() & (F.col("booking_id") != "")))
+    ledger = materialize(i.ledger.select("booking_id", "export_file", "sheet_row", "txn_number", "amount",
+                                         "net_amount", "tax_amount", "open_balance", "txn_date"))
+    by_kind = materialize(rec.payments_by_kind(i.payments))
+    by_payment = rec.payments_by_booking(None, by_kind)
+    notes = materialize(i.notes)
+    reports = {
+        "missing_bookings": rec.missing_bookings(bookings, ledger),
+        "cancelled_but_open": rec.cancelled_but_open(bookings, ledger),
+        "amount_differences": rec.amount_differences(bookings, rec.ledger_net_by_booking(ledger)),
+        "payment_differences": rec.payment_differences(by_payment, rec.ledger_activity_by_booking(ledger)),
+    }
     bundle = {name: rec.attach_notes(df, notes, notes_ops.NOTE_LABELS[name])
               for name, df in reports.items()}
     bundle["status_counts"] = rec.status_counts(i.tables["booking_export"], i.tables["ledger_export"])
-    bundle["payments_by_booking_kind"] = rec.payments_by_booking_kind(i.payments)
+    bundle["payments_by_booking_kind"] = rec.payments_by_booking_kind(None, by_kind)
     bundle["all_notes"] = notes_ops.all_notes(notes)
-    writers.write_bundle(bundle, out_dir)
-    return rec.reconciliation_summary(reports)
+    manifest = writers.write_bundle(bundle, out_dir)
+    counts = manifest.filter(F.col("dataset").isin(*rec.REPORT_NAMES)).select(
+        F.col("dataset").alias("report"), "rows")
+    total = counts.agg(F.sum("rows").alias("rows")).select(F.lit("total").alias("report"), "rows")
+    return typed(counts.unionByName(total), "report string, rows bigint")
 
 
 def void_requests(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

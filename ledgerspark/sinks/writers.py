@@ -45,8 +45,8 @@ def write_bundle(datasets: dict[str, DataFrame], out_dir: str, fmt: str = "parqu
         c = reread.load(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("dataset"), "rows")
         counts = c if counts is None else counts.unionByName(c)
-    manifest = counts.coalesce(1)
-    manifest.write.option("header", True).csv(os.path.join(out_dir, "_manifest"))
+    # All counts in one job over the written files; the manifest is a handful of rows.
+    counts.coalesce(1).write.option("header", True).csv(os.path.join(out_dir, "_manifest"))
     return spark.read.schema("dataset string, rows bigint").option("header", True).csv(
         os.path.join(out_dir, "_manifest"))
 
