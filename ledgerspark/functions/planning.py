@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
+def _as_int(value) -> int:
+    """A JVM size (py4j may hand it over as an int or as a BigInt object)."""
+    return value if isinstance(value, int) else int(value.toString())
+
+
 def estimated_bytes(df: DataFrame) -> int | None:
     """Catalyst's size estimate of the optimised plan, without running a job."""
     try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(stats.sizeInBytes().toString())
+        return _as_int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     except Exception:
         return None
 
@@ -25,7 +29,7 @@ def leaf_bytes(df: DataFrame) -> int | None:
         it = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
         total = 0
         while it.hasNext():
-            total += int(it.next().stats().sizeInBytes().toString())
+            total += _as_int(it.next().stats().sizeInBytes())
         return total
     except Exception:
         return None
