@@ -405,3 +405,9 @@ def journal_full_fee(spark: SparkSession, base: str, entry_number: str = DEFAULT
     i = SalesInputs(spark, base)
     lines = jr.full_fee_journal_lines(i.sales, i.schedule, i.mappings)
     return typed(jr.export_rows(lines, entry_number, entry_date), EXPORT_ROWS)
+
+
+def tour_kpi_totals(spark: SparkSession, base: str) -> DataFrame:
+    """The KPI report's totals row: tours, guests, revenue and refunds over the tour summary."""
+    return typed(rp.tour_kpi_totals(_summary(SalesInputs(spark, base))),
+                 "tours bigint, guests bigint, revenue decimal(24,2), refunds decimal(24,2)")
