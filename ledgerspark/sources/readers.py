@@ -46,6 +46,9 @@ def conform(df: DataFrame, ddl: str, passthrough: bool = False) -> DataFrame:
             cols.append(F.lit(None).cast(dtype).alias(name))
         elif current[name] == dtype:
             cols.append(F.col(name))
+        elif isinstance(current[name], T.StringType):
+            # Text exports (CSV): a value that does not parse becomes null.
+            cols.append(F.col(name).try_cast(dtype).alias(name))
         else:
             cols.append(F.col(name).cast(dtype).alias(name))
     return df.select(*cols, *[F.col(c) for c in extra])
@@ -102,6 +105,25 @@ def read_banner_csv(spark: SparkSession, path: str, banner: str | None = None) -
     return df.toDF(*snake)
 
 
+# Export header spellings whose snake_case form differs from the column name.
+HEADER_ALIASES = {
+    "of_pax": "pax", "memo_description": "memo", "payment_or_refund_id": "payment_or_refund_id",
+    "date": "txn_date", "num": "txn_number", "fh_booking_id": "fh_booking_id",
+}
+
+
+def read_export_csv(spark: SparkSession, path: str, table: str, banner: str | None = None) -> DataFrame:
+    """A CSV export (optionally after a banner line) in the declared schema of ``table``.
+
+    Headers become snake_case, required columns are checked, and the text is
+    cast to the declared types; unknown columns pass through.
+    """
+    df = read_banner_csv(spark, path, banner)
+    df = df.toDF(*[HEADER_ALIASES.get(c, c) for c in df.columns])
+    require_columns(df, schemas.REQUIRED.get(table, ()), table)
+    return conform(df, schemas.TABLE_SCHEMAS[table], passthrough=True)
+
+
 def _snake(name: str) -> str:
     import re
     s = re.sub(r"[^0-9a-zA-Z]+", "_", name.strip()).strip("_").lower()
