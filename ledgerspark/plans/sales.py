@@ -359,6 +359,13 @@ def monthly_journals(spark: SparkSession, base: str, out_dir: str | None = None)
         F.coalesce(F.sum("debit"), F.lit(0)).cast("decimal(24,2)").alias("debits"),
         F.coalesce(F.sum("credit"), F.lit(0)).cast("decimal(24,2)").alias("credits"),
         F.count(F.lit(1)).alias("lines"))
+    # A month whose rows yield no line still has a journal: empty, zero and balanced.
+    months = sales.select("month").distinct()
+    bal = months.join(bal, months["month"].eqNullSafe(bal["month"]), "left").select(
+        months["month"],
+        F.coalesce(bal["debits"], F.lit(0).cast("decimal(24,2)")).alias("debits"),
+        F.coalesce(bal["credits"], F.lit(0).cast("decimal(24,2)")).alias("credits"),
+        F.coalesce(bal["lines"], F.lit(0).cast("bigint")).alias("lines"))
     bal = bal.withColumn("difference", F.col("debits") - F.col("credits")).withColumn(
         "balanced", F.abs(F.col("difference")) <= 0.01)
     return typed(bal, "month date, " + JOURNAL_BALANCE)
