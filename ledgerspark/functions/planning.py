@@ -54,6 +54,14 @@ def broadcast_small(df: DataFrame, limit: int | None = None, from_dimensions: bo
     return df
 
 
+def materialize_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """:func:`materialize` several independent DataFrames, as concurrent Spark jobs."""
+    from ..sinks.writers import run_concurrently
+    names = list(frames)
+    done = run_concurrently(lambda n: materialize(frames[n]), names)
+    return dict(zip(names, done))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once as a Parquet table in the shared checkpoint folder.
 

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.planning import materialize, typed
+from ..functions.planning import materialize_all, typed
 from ..functions.text import flag_in, is_cancelled, strip
 from ..operators import notes as notes_ops
 from ..operators import reconcile as rec
@@ -237,12 +237,15 @@ def booking_reconciliation(spark: SparkSession, base: str, out_dir: str | None =
     """
     out_dir = out_dir or new_run_dir(spark, "booking_reconciliation")
     i = ReconciliationInputs(spark, base)
-    bookings = materialize(i.bookings.filter(F.col("booking_id").isNotNull() & (F.col("booking_id") != "")))
-    ledger = materialize(i.ledger.select("booking_id", "export_file", "sheet_row", "txn_number", "amount",
-                                         "net_amount", "tax_amount", "open_balance", "txn_date"))
-    by_kind = materialize(rec.payments_by_kind(i.payments))
+    shared = materialize_all({
+        "bookings": i.bookings.filter(F.col("booking_id").isNotNull() & (F.col("booking_id") != "")),
+        "ledger": i.ledger.select("booking_id", "export_file", "sheet_row", "txn_number", "amount",
+                                  "net_amount", "tax_amount", "open_balance", "txn_date"),
+        "by_kind": rec.payments_by_kind(i.payments),
+        "notes": i.notes,
+    })
+    bookings, ledger, by_kind, notes = (shared[k] for k in ("bookings", "ledger", "by_kind", "notes"))
     by_payment = rec.payments_by_booking(None, by_kind)
-    notes = materialize(i.notes)
     reports = {
         "missing_bookings": rec.missing_bookings(bookings, ledger),
         "cancelled_but_open": rec.cancelled_but_open(bookings, ledger),

@@ -32,13 +32,18 @@ def write_bundle(datasets: dict[str, DataFrame], out_dir: str, fmt: str = "parqu
     Returns the manifest DataFrame (dataset, rows).
     """
     spark = next(iter(datasets.values())).sparkSession
-    counts = None
-    for name, df in datasets.items():
-        path = os.path.join(out_dir, name)
+
+    def write(item):
+        name, df = item
         writer = df.write.format(fmt)
         if fmt == "csv":
             writer = writer.option("header", True)
-        writer.save(path)
+        writer.save(os.path.join(out_dir, name))
+
+    run_concurrently(write, list(datasets.items()))
+    counts = None
+    for name, df in datasets.items():
+        path = os.path.join(out_dir, name)
         reread = spark.read.format(fmt).schema(df.schema)
         if fmt == "csv":
             reread = reread.option("header", True)
@@ -51,6 +56,23 @@ def write_bundle(datasets: dict[str, DataFrame], out_dir: str, fmt: str = "parqu
         os.path.join(out_dir, "_manifest"))
 
 
+def run_concurrently(fn, items, max_workers: int | None = None):
+    """Run independent Spark actions from a small thread pool.
+
+    Each item's action is its own Spark job; submitting them together lets
+    small jobs share the cluster's cores instead of running one after another.
+    Any failure is raised after all have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    if max_workers is None:
+        max_workers = int(os.environ.get("LEDGERSPARK_CONCURRENT_JOBS", "8"))
+    if len(items) <= 1 or max_workers <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        futures = [pool.submit(fn, i) for i in items]
+    return [f.result() for f in futures]
+
+
 def write_outbox(requests: DataFrame, out_dir: str, column: str = "request") -> str:
     """Write one JSON request document per row as text lines; nothing is sent."""
     requests.select(F.col(column).alias("value")).write.text(out_dir)
