@@ -310,9 +310,10 @@ def sales_journal_export(spark: SparkSession, base: str, entry_number: str = DEF
     lines = jr.journal_lines(i.sales, i.schedule, i.mappings)
     rows = typed(jr.export_rows(lines, entry_number, entry_date), EXPORT_ROWS)
     out_dir = out_dir or new_run_dir(spark, "sales_journal_export")
-    writers.write_csv_report(rows.orderBy("line_no"), os.path.join(out_dir, "journal"))
     balance = typed(jr.journal_balance(lines), JOURNAL_BALANCE)
-    balance.write.option("header", True).csv(os.path.join(out_dir, "balance"))
+    writers.run_concurrently(lambda job: writers.write_csv_report(*job), [
+        (rows.orderBy("line_no"), os.path.join(out_dir, "journal")),
+        (balance, os.path.join(out_dir, "balance"))])
     return spark.read.schema(EXPORT_ROWS).option("header", True).csv(os.path.join(out_dir, "journal"))
 
 
@@ -325,10 +326,11 @@ def sales_journal_posting(spark: SparkSession, base: str, doc_number: str = DEFA
     i = SalesInputs(spark, base)
     posting, dropped = jr.posting_lines(i.sales, i.schedule, i.mappings)
     out_dir = out_dir or new_run_dir(spark, "sales_journal_posting")
-    posting.write.parquet(os.path.join(out_dir, "lines"))
+    writers.run_concurrently(lambda job: job[0].write.parquet(job[1]), [
+        (posting, os.path.join(out_dir, "lines")),
+        (dropped.select("section", "line_key", "leg", "side", "account", "amount"),
+         os.path.join(out_dir, "dropped_lines"))])
     saved = spark.read.parquet(os.path.join(out_dir, "lines"))
-    dropped.select("section", "line_key", "leg", "side", "account", "amount").write.parquet(
-        os.path.join(out_dir, "dropped_lines"))
     writers.write_outbox(jr.journal_requests(saved, doc_number, txn_date), os.path.join(out_dir, "outbox"))
     return typed(saved, POSTING)
 
