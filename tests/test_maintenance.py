@@ -73,3 +73,24 @@ def test_blank_account_id_is_not_coverage(spark):
        "is_active boolean, updated_at timestamp")
     rows = {r.mapping_type: r for r in mt.mapping_coverage(mappings).collect()}
     assert (rows["all"].mappings, rows["all"].with_id, rows["all"].coverage_pct) == (3, 1, Decimal("33.3"))
+
+
+def test_register_search_and_status_update(spark):
+    import datetime as dt
+    journals = spark.createDataFrame([
+        (dt.date(2025, 7, 1), Decimal("10.00"), Decimal("10.00"), Decimal("0.00"), 2, Decimal("0"), "[1]"),
+        (dt.date(2025, 8, 1), Decimal("12.00"), Decimal("10.00"), Decimal("2.00"), 3, Decimal("0"), "[2]"),
+        (dt.date(2025, 8, 1), None, None, None, 0, None, "[3]"),
+    ], "journal_date date, debits decimal(24,2), credits decimal(24,2), difference decimal(24,2), "
+       "lines bigint, rounding decimal(24,2), raw_data string")
+    reg = mt.register_entries(journals, None, dt.datetime(2026, 1, 1))
+    assert sorted(r.journal_code for r in reg.collect()) == ["V1-20250701-001", "V1-20250801-001", "V1-20250801-002"]
+    august = mt.search_journals(reg, status="draft", date_from="2025-08-01", date_to="2025-08-01").collect()
+    assert [r.journal_date for r in august] == [dt.date(2025, 8, 1)] * 2
+    assert all(r.total_debits is not None for r in august)
+    updates = spark.createDataFrame([("V1-20250801-001", "approved", None)],
+                                    "journal_code string, status string, notes string")
+    after = {r.journal_code: r for r in mt.update_journal_status(reg, updates, dt.datetime(2026, 1, 2)).collect()}
+    assert after["V1-20250801-001"].status == "approved" and after["V1-20250801-001"].notes is None
+    assert after["V1-20250801-001"].updated_at == dt.datetime(2026, 1, 2)
+    assert after["V1-20250701-001"].status == "draft" and after["V1-20250701-001"].updated_at is None
