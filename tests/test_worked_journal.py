@@ -103,3 +103,25 @@ def test_rounding_line_and_absorption_thresholds(spark):
         absorbed = jr.absorb_rounding(jr.number_lines(lines(diff), []), [])
         assert all(r.balanced == balanced for r in absorbed.collect()), diff
         assert absorbed.filter("changed").count() == (1 if diff == "0.05" else 0)
+
+
+def test_export_order_and_posting_drops(spark):
+    sales, schedule, _ = _inputs(spark)
+    mappings = read_active_mappings(spark.createDataFrame([
+        ("tour_revenue", "Whale", "Tours:Whale", "revenue", "101", True, None),
+        ("payment_type", "Credit Card", "Card Clearing", "asset", "201", True, None),
+        ("payment_type", "Cash", "Cash - Operating", "asset", "202", True, None),
+    ], "mapping_type string, item string, account string, account_type string, account_id string, "
+       "is_active boolean, updated_at timestamp"))
+    lines = jr.journal_lines(sales, schedule, mappings).orderBy("line_no").collect()
+    order = [jr.SECTION_ORDER[r.section] for r in lines]
+    assert order == sorted(order)
+    tour = [(r.side, r.line_key) for r in lines if r.section == "tour_revenue"]
+    assert tour == sorted(tour, key=lambda t: (t[0] != "credit", t[1]))
+    posting, dropped = jr.posting_lines(sales, schedule, mappings)
+    kept = posting.orderBy("line_no").collect()
+    assert [r.line_no for r in kept] == list(range(1, len(kept) + 1))
+    assert all(r.account_id is not None for r in kept)
+    assert {(r.section, r.leg) for r in dropped.filter("section = 'processing_fee'").collect()} == {
+        ("processing_fee", 1), ("processing_fee", 2)}
+    assert {r.account for r in kept} == {"Tours:Whale", "Card Clearing", "Cash - Operating"}
