@@ -44,3 +44,20 @@ def test_missing_required_column_fails(spark):
     lines = [LINES[0], "Booking ID,Paid Status,Total,Total Paid", "#1,Paid,$1.00,$1.00"]
     with pytest.raises(MissingColumnError):
         read_export_csv(spark, _write(lines), "booking_export", banner="Bookings")
+
+
+def test_payments_export_with_sales_banner(spark):
+    from ledgerspark.sources.readers import read_payments
+    lines = [
+        "Sales",
+        "Payment or Refund ID,Booking ID,Payment or Refund,Cancelled?,Gross,Net,Processing Fee,Created At Date",
+        '7001,#4100000001,Payment,No,"$1,050.00","$1,018.50",-$31.50,2025-07-01',
+        '7002,#4100000001, refund ,No,-$50.00,-$50.92,$0.92,2025-07-02',
+        '7003,4100000002,Payment,No,N/A,,$0.00,',
+    ]
+    raw = read_export_csv(spark, _write(lines), "txn_export", banner="Sales")
+    rows = {r.payment_or_refund_id: r for r in read_payments(raw).collect()}
+    assert (rows["7001"].gross, rows["7001"].net, rows["7001"].processing_fee) == (
+        Decimal("1050.00"), Decimal("1018.50"), Decimal("-31.50"))
+    assert rows["7002"].is_refund and not rows["7002"].is_payment and rows["7002"].net == Decimal("-50.92")
+    assert (rows["7003"].gross, rows["7003"].net, rows["7003"].booking_id) == (None, None, "4100000002")
