@@ -38,5 +38,5 @@ def utc_instant(text: Column) -> Column:
 
 
 def utc_date(instant: Column) -> Column:
-    """Calendar date of an instant; sessions run in UTC, so this is the UTC date."""
-    return F.to_date(instant)
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(instant, F.current_timezone()))
