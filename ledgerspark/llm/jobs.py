@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import exact_dedup, mixing, simhash
+from . import bpe, exact_dedup, mixing, simhash, token_shards
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -16,11 +17,23 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return exact_dedup.label_copies(_documents(spark, base_dir))
 
 
+def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every document's token ids to binary shards, then read each back by its key."""
+    docs = _documents(spark, base_dir)
+    read = token_shards.read_ids(token_shards.write_shards(docs), docs)
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix with source weights 5, 2, 1 takes."""
     return mixing.mix_sizes(_documents(spark, base_dir))
 
 
+def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode every document with the byte-level vocabulary and decode it again."""
+    return bpe.round_trip(_documents(spark, base_dir))
+
+
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in at most three bits."""
     return simhash.near_groups(_documents(spark, base_dir))
