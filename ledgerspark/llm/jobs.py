@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, exact_dedup, mixing, simhash, token_shards
+from . import bpe, embedding_dedup, exact_dedup, language_id, mixing, pii, quality, simhash, token_shards
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,6 +29,18 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixing.mix_sizes(_documents(spark, base_dir))
 
 
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    return language_id.identify(_documents(spark, base_dir))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The expected grade of every document: 0 if toxic, 1 if poor, 2 if good."""
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet")
+    grades = labels.select("doc_id", F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality") + 1).alias("grade"))
+    return quality.grade_documents(_documents(spark, base_dir), grades)
+
+
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document with the byte-level vocabulary and decode it again."""
     return bpe.round_trip(_documents(spark, base_dir))
@@ -37,3 +49,13 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in at most three bits."""
     return simhash.near_groups(_documents(spark, base_dir))
+
+
+def near_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return embedding_dedup.near_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"), 0.9)
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document holds email, IP, card and phone data."""
+    return pii.find_personal_data(_documents(spark, base_dir))
