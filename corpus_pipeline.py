@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.functions.planning import materialize
-from ledgerspark.llm import exact_dedup, mixing, simhash
+from ledgerspark.llm import bpe, exact_dedup, language_id, mixing, simhash
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without a recognisable language go."""
+    return language_id.drop_unidentified(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,10 +34,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix(docs)
 
 
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Encode every document, once for each time that the mix holds it, and decode it again as a check."""
+    return bpe.round_trip(docs)
+
+
 STAGES = [
+    ("language identification", keep_known_languages),
     ("exact deduplication", drop_exact_copies),
     ("near deduplication", drop_near_copies),
     ("source mixing", mix_sources),
+    ("tokenization", tokenize),
 ]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, embedding_dedup, exact_dedup, language_id, mixing, pii, quality, simhash, token_shards
+from . import bpe, embedding_dedup, exact_dedup, language_id, mixing, pii, quality, simhash, suffix_dedup, token_shards
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,6 +41,11 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.grade_documents(_documents(spark, base_dir), grades)
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one holds too."""
+    return suffix_dedup.remove_repeats(_documents(spark, base_dir))
+
+
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document with the byte-level vocabulary and decode it again."""
     return bpe.round_trip(_documents(spark, base_dir))
