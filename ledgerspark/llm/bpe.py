@@ -19,6 +19,7 @@ library does; truncation and padding settings of the tokenizer are ignored.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
@@ -35,6 +36,8 @@ from .utf8 import flat, slices
 
 TABLE_WORDS = 1 << 18
 LONGEST_TABLE_WORD = 64
+# Words that a worker process remembers, with their ids, from one piece of text to the next.
+KNOWN_WORDS = 1 << 19
 # Distinct words that are encoded as one text.
 WORDS_TOGETHER = 2000
 
@@ -95,7 +98,14 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.pieces = piece_table(self.tokenizer)
         self.piece_bytes = pc.binary_length(self.pieces).to_numpy()
-        self.table = table
+        self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
+        if table is not None:
+            self._remember(table.column("word").combine_chunks(), table.column("ids").combine_chunks())
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        short = pc.less_equal(pc.binary_length(words), LONGEST_TABLE_WORD)
+        self.words = pa.concat_arrays([self.words, words.filter(short)])
+        self.ids = pa.concat_arrays([self.ids, ids.filter(short)])
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -135,15 +145,15 @@ class WordEncoder:
         words, before = split_words(data, offsets)
         coded = words.dictionary_encode()
         distinct = coded.dictionary
-        if self.table is None or not len(self.table):
-            lists = self.encode_words(distinct)
-        else:
-            at = pc.index_in(distinct, value_set=self.table.column("word").combine_chunks())
-            missing = pc.is_null(at)
-            new = self.encode_words(distinct.filter(missing))
-            rank = pc.cumulative_sum(missing.cast(pa.int32()))
-            place = pc.if_else(missing, pc.add(rank, len(self.table) - 1), at)
-            lists = pa.concat_arrays([self.table.column("ids").combine_chunks(), new]).take(place)
+        at = pc.index_in(distinct, value_set=self.words)
+        missing = pc.is_null(at)
+        new_words = distinct.filter(missing)
+        new = self.encode_words(new_words)
+        rank = pc.cumulative_sum(missing.cast(pa.int32()))
+        place = pc.if_else(missing, pc.add(rank, len(self.words) - 1), at)
+        lists = pa.concat_arrays([self.ids, new]).take(place)
+        if (room := KNOWN_WORDS - len(self.words)) > 0:
+            self._remember(new_words.slice(0, room), new.slice(0, room))
         found = lists.take(coded.indices)
         bounds = found.offsets.to_numpy()
         return found.values.to_numpy()[bounds[0]:bounds[-1]], (bounds - bounds[0])[before]
@@ -155,6 +165,12 @@ class WordEncoder:
         return [raw[a:b].decode("utf-8", "replace").encode() for a, b in zip(cuts, cuts[1:])]
 
 
+@functools.lru_cache(maxsize=1)
+def worker_encoder(vocabulary: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that it keeps the words it has met."""
+    return WordEncoder(vocabulary)
+
+
 def flat_binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of a binary column without nulls."""
     if not len(column):

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ..functions.planning import broadcast_small, materialize
 from ..session import shared_dir
-from .bpe import WordEncoder, default_vocabulary, read_vocabulary
+from .bpe import WordEncoder, default_vocabulary, read_vocabulary, worker_encoder
 from .utf8 import slices
 
 BUCKET_KEYS = 50_000
@@ -64,7 +64,7 @@ def write_shards(docs: DataFrame, vocabulary_path: str | None = None, end_id: in
     width = 2 if max(vocabulary_size - 1, end_id) < 1 << 16 else 4
 
     def run(batches):
-        encoder, place, name = WordEncoder(vocabulary.value), 0, f"{uuid.uuid4().hex}.ids"
+        encoder, place, name = worker_encoder(vocabulary.value), 0, f"{uuid.uuid4().hex}.ids"
         files, root = _open_folder(folder)
         files.create_dir(root, recursive=True)
         with files.open_output_stream(f"{root}/{name}") as out:
