@@ -36,7 +36,7 @@ def mine_booking_id(dedicated: str = "fh_booking_id", doc_number: str = "txn_num
     branches = [
         (~is_blank(ded), strip(ded)),
         (doc.contains("FH-"), doc),
-        (doc.startswith("#") & doc.rlike("^#[0-9]+$"), F.substring(doc, 2, 1 << 20)),
+        (doc.startswith("#") & doc.rlike("^#[0-9]+$"), F.substr(doc, F.lit(2))),
     ]
     for name in cells:
         cell = F.col(name)

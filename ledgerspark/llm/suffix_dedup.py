@@ -70,8 +70,10 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray):
     for low in range(0, len(data) - MATCH_BYTES + 1, SLICE_BYTES):
         piece = data[low:low + SLICE_BYTES + MATCH_BYTES - 1]
         word = _words(piece).astype(np.uint64)
-        mixed = (word[:-8] ^ (word[:-8] >> np.uint64(29))) * _ODD + word[8:]
-        mixed = (mixed ^ (mixed >> np.uint64(32))) * _ODD
+        mixed = np.zeros(max(0, len(word) - ANCHOR_BYTES + 8), np.uint64)
+        for depth in range(0, ANCHOR_BYTES, 8):
+            mixed = (mixed ^ word[depth:depth + len(mixed)]) * _ODD
+            mixed ^= mixed >> np.uint64(32)
         least = ((mixed ^ (mixed >> np.uint64(29))) & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(mixed), dtype=np.uint64)
         span = 1
         while 2 * span <= wide:

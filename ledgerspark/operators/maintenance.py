@@ -171,7 +171,8 @@ def mapping_coverage(mappings: DataFrame) -> DataFrame:
     per_type = active.groupBy("mapping_type").agg(
         F.count(F.lit(1)).alias("mappings"), F.count_if(has_id).alias("with_id"))
     out = per_type.unionByName(counts(active, F.lit("all")))
-    pct = F.round(F.col("with_id").cast("decimal(20,0)") * 100 / F.col("mappings").cast("decimal(20,0)"), 1)
+    # No active mapping at all: the coverage is null.
+    pct = F.round(F.try_divide(F.col("with_id").cast("decimal(20,0)") * 100, F.col("mappings").cast("decimal(20,0)")), 1)
     return typed(out.withColumn("coverage_pct", pct),
                  "mapping_type string, mappings bigint, with_id bigint, coverage_pct decimal(5,1)")
 
@@ -243,8 +244,10 @@ def apply_catalog_changes(tours: DataFrame, fees: DataFrame, changes: DataFrame
 
     A change is valid when its stripped name is non-blank (inserts and
     updates) and its amounts are >= 0; invalid changes are rejected and
-    reported.  Per id, the change with the greatest ``seq`` wins.  Inserts
-    without an id take ids above the current maximum, in ``seq`` order.
+    reported, and so are updates of an id that neither exists nor was inserted
+    by an earlier change.  Per id, the change with the greatest ``seq`` wins.
+    Inserts without an id take ids above all current and given ones, in
+    ``seq`` order.
     """
     ch = changes.withColumn("name", strip("name"))
     amounts = ["adult_price", "senior_price", "youth_price", "child_price", "per_person_amount"]
@@ -253,13 +256,24 @@ def apply_catalog_changes(tours: DataFrame, fees: DataFrame, changes: DataFrame
         bad_amount = bad_amount | F.coalesce(F.col(a) < 0, F.lit(False))
     needs_name = F.col("op").isin("insert", "update")
     valid = ~(bad_amount | (needs_name & is_blank("name"))) & F.col("op").isin("insert", "update", "delete")
-    ch = ch.withColumn("status", F.when(valid, "applied").otherwise("rejected"))
+    ch = ch.withColumn("_valid", F.coalesce(valid, F.lit(False)))
+    first_seen = (tours.select(F.lit("tour").alias("entity"), "id", F.lit(None).cast("bigint").alias("_since"))
+                  .unionByName(fees.select(F.lit("fee").alias("entity"), "id", F.lit(None).cast("bigint").alias("_since")))
+                  .unionByName(ch.filter(F.col("_valid") & (F.col("op") == "insert") & F.col("id").isNotNull())
+                               .select("entity", "id", F.col("seq").alias("_since")))
+                  .groupBy("entity", "id").agg(F.min(F.struct("_since")).alias("_first")))
+    ch = ch.join(first_seen, ["entity", "id"], "left")
+    # An id of a stored row has no first change; nulls order first.
+    known = F.col("_first").isNotNull() & (F.col("_first._since").isNull() | (F.col("_first._since") < F.col("seq")))
+    ch = ch.withColumn("status", F.when(F.col("_valid") & ((F.col("op") != "update") | known), "applied")
+                       .otherwise("rejected"))
     statuses = ch.select("entity", "op", "id", "name", "seq", "status")
     ok = ch.filter(F.col("status") == "applied")
 
     def apply(current: DataFrame, entity: str, cols: list[str]) -> DataFrame:
         mine = ok.filter(F.col("entity") == entity)
-        max_id = current.agg(F.coalesce(F.max("id"), F.lit(0)).alias("max_id"))
+        max_id = current.select("id").unionByName(mine.select("id")).agg(
+            F.coalesce(F.max("id"), F.lit(0)).alias("max_id"))
         new_ids = mine.filter((F.col("op") == "insert") & F.col("id").isNull())
         w = Window.partitionBy("entity").orderBy("seq")
         new_ids = new_ids.crossJoin(max_id).withColumn("id", F.col("max_id") + F.row_number().over(w)).drop("max_id")
@@ -307,7 +321,7 @@ def register_entries(journals: DataFrame, existing: DataFrame | None, created_at
     w = Window.partitionBy("journal_type", "_day").orderBy("raw_data")
     n = F.coalesce(F.col("_max"), F.lit(0)) + F.row_number().over(w)
     out = j.withColumn("journal_code", F.concat_ws("-", F.col("journal_type"), F.col("_day"),
-                                                   F.lpad(n.cast("string"), 3, "0")))
+                                                   F.format_string("%03d", n)))
     out = out.select(
         "journal_code", "journal_type", "journal_date",
         F.coalesce(F.col("debits"), F.lit(0)).alias("total_debits"),

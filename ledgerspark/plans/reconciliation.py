@@ -7,11 +7,12 @@ Each function takes ``(spark, base_dir)``, reads the landed tables under
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.planning import materialize_all, typed
+from ..functions.planning import materialize, materialize_all, typed
 from ..functions.text import flag_in, is_cancelled, strip
 from ..operators import notes as notes_ops
 from ..operators import reconcile as rec
@@ -19,7 +20,7 @@ from ..sinks import writers
 from ..sources import schemas
 from ..sources.readers import (Tables, matchable, read_bookings, read_ledger, read_payments,
                                with_mined_ids)
-from ..session import new_run_dir
+from ..session import new_run_dir, output_root
 
 
 class ReconciliationInputs:
@@ -168,19 +169,30 @@ def payment_issue_stats(spark: SparkSession, base: str) -> DataFrame:
     return rec.payment_issue_stats(payment_differences(spark, base))
 
 
-def _reports(i: ReconciliationInputs) -> dict[str, DataFrame]:
-    bookings, ledger = i.bookings, i.ledger
+def _read_once(i: ReconciliationInputs) -> dict[str, DataFrame]:
+    """The keyed bookings, mined ledger rows, payments by kind and latest notes, each written once and read by all reports."""
+    return materialize_all({
+        "bookings": i.bookings.filter(F.col("booking_id").isNotNull() & (F.col("booking_id") != "")),
+        "ledger": i.ledger.select("booking_id", "export_file", "sheet_row", "txn_number", "amount",
+                                  "net_amount", "tax_amount", "open_balance", "txn_date"),
+        "by_kind": rec.payments_by_kind(i.payments),
+        "notes": i.notes,
+    })
+
+
+def _reports(shared: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    bookings, ledger = shared["bookings"], shared["ledger"]
     return {
         "missing_bookings": rec.missing_bookings(bookings, ledger),
         "cancelled_but_open": rec.cancelled_but_open(bookings, ledger),
         "amount_differences": rec.amount_differences(bookings, rec.ledger_net_by_booking(ledger)),
-        "payment_differences": rec.payment_differences(rec.payments_by_booking(i.payments),
+        "payment_differences": rec.payment_differences(rec.payments_by_booking(None, shared["by_kind"]),
                                                        rec.ledger_activity_by_booking(ledger)),
     }
 
 
 def reconciliation_summary(spark: SparkSession, base: str) -> DataFrame:
-    return rec.reconciliation_summary(_reports(ReconciliationInputs(spark, base)))
+    return rec.reconciliation_summary(_reports(_read_once(ReconciliationInputs(spark, base))))
 
 
 def clean_keys_and_flags(spark: SparkSession, base: str) -> DataFrame:
@@ -235,23 +247,12 @@ def booking_reconciliation(spark: SparkSession, base: str, out_dir: str | None =
     checkpoint folder; the seven outputs read those instead of re-parsing the
     exports.
     """
-    out_dir = out_dir or new_run_dir(spark, "booking_reconciliation")
+    # Each run writes the bundle's next version, so it can run again on the same folder.
+    out_dir = writers.next_version_dir(spark, out_dir or os.path.join(output_root(spark), "booking_reconciliation"))
     i = ReconciliationInputs(spark, base)
-    shared = materialize_all({
-        "bookings": i.bookings.filter(F.col("booking_id").isNotNull() & (F.col("booking_id") != "")),
-        "ledger": i.ledger.select("booking_id", "export_file", "sheet_row", "txn_number", "amount",
-                                  "net_amount", "tax_amount", "open_balance", "txn_date"),
-        "by_kind": rec.payments_by_kind(i.payments),
-        "notes": i.notes,
-    })
-    bookings, ledger, by_kind, notes = (shared[k] for k in ("bookings", "ledger", "by_kind", "notes"))
-    by_payment = rec.payments_by_booking(None, by_kind)
-    reports = {
-        "missing_bookings": rec.missing_bookings(bookings, ledger),
-        "cancelled_but_open": rec.cancelled_but_open(bookings, ledger),
-        "amount_differences": rec.amount_differences(bookings, rec.ledger_net_by_booking(ledger)),
-        "payment_differences": rec.payment_differences(by_payment, rec.ledger_activity_by_booking(ledger)),
-    }
+    shared = _read_once(i)
+    by_kind, notes = shared["by_kind"], shared["notes"]
+    reports = _reports(shared)
     bundle = {name: rec.attach_notes(df, notes, notes_ops.NOTE_LABELS[name])
               for name, df in reports.items()}
     bundle["status_counts"] = rec.status_counts(i.tables["booking_export"], i.tables["ledger_export"])
@@ -273,6 +274,7 @@ def void_requests(spark: SparkSession, base: str, out_dir: str | None = None) ->
     pairs = rec.cancelled_but_open(i.bookings, i.ledger)
     docs = (pairs.select(strip("txn_number").alias("doc_number"))
             .filter(F.col("doc_number").isNotNull() & (F.col("doc_number") != "")).distinct())
+    docs = materialize(docs)
     out_dir = out_dir or new_run_dir(spark, "void_requests")
     requests = docs.select("doc_number", F.to_json(F.struct(
         F.lit("void_invoice").alias("action"), F.col("doc_number").alias("doc_number"))).alias("request"))
@@ -284,8 +286,11 @@ def notes_save(spark: SparkSession, base: str, save_time: _dt.datetime | None =
                out_dir: str | None = None) -> DataFrame:
     """Save each report's trimmed, latest notes, replacing that report's partition."""
     save_time = save_time or _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
-    saved = notes_ops.notes_to_save(Tables(spark, base)["booking_notes"], save_time)
+    notes = Tables(spark, base)["booking_notes"]
+    saved = notes_ops.notes_to_save(notes, save_time)
     table_dir = out_dir or new_run_dir(spark, "notes")
-    writers.replace_partitions(saved, table_dir, "report")
-    return saved
+    # A report whose notes are all blank now is replaced too, by nothing.
+    reports = notes.select("report").distinct()
+    writers.replace_partitions(saved, table_dir, "report", reports)
+    return writers.read_latest(spark, table_dir, saved.schema).join(reports, "report", "left_semi").select(*saved.columns)
 

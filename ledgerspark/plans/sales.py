@@ -7,6 +7,7 @@ the whole jobs also write their outputs to a fresh run folder (or ``out_dir``).
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,11 +88,13 @@ def load_dimensions(t: Tables) -> dict[str, DataFrame]:
 
 # ------------------------------------------------------------ column jobs
 
+FILTERED_SALES = ("payment_or_refund_id string, booking_id string, item string, payment_type string, "
+                  "subtotal_paid decimal(14,2), tax_paid decimal(14,2), "
+                  "receivable_from_affiliate decimal(14,2), received_from_affiliate decimal(14,2)")
+
+
 def exclude_affiliate_collected(spark: SparkSession, base: str, rule: str = "any") -> DataFrame:
-    return typed(rp.exclude_affiliate_collected(SalesInputs(spark, base).sales, rule),
-                 "payment_or_refund_id string, booking_id string, item string, payment_type string, "
-                 "subtotal_paid decimal(14,2), tax_paid decimal(14,2), "
-                 "receivable_from_affiliate decimal(14,2), received_from_affiliate decimal(14,2)")
+    return typed(rp.exclude_affiliate_collected(SalesInputs(spark, base).sales, rule), FILTERED_SALES)
 
 
 def tag_sales_channel(spark: SparkSession, base: str) -> DataFrame:
@@ -161,7 +164,8 @@ def revenue_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def affiliate_filter_impact(spark: SparkSession, base: str) -> DataFrame:
     i = SalesInputs(spark, base)
-    with_fees = fee_ops.with_prorated_fees(i.sales, i.schedule)
+    # Written once: both audits read it, and the transactions are scanned once.
+    with_fees = materialize(fee_ops.with_prorated_fees(i.sales, i.schedule))
     filtered = rp.exclude_affiliate_collected(with_fees, "sum")
     return rp.affiliate_filter_impact(rp.revenue_audit(with_fees), rp.revenue_audit(filtered))
 
@@ -305,16 +309,29 @@ EXPORT_ROWS = ("line_no int, entry_number string, entry_date date, section strin
 
 def sales_journal_export(spark: SparkSession, base: str, entry_number: str = DEFAULT_ENTRY_NUMBER,
                          entry_date=DEFAULT_ENTRY_DATE, out_dir: str | None = None) -> DataFrame:
-    """Build the export journal from collected sales, check its balance and write it as CSV."""
+    """Build the export journal from collected sales, check its balance and write it.
+
+    The lines are written once, as Parquet; the CSV report, the balance and the
+    result come from there.  An unbalanced journal is logged as a warning.
+    """
     i = SalesInputs(spark, base)
     lines = jr.journal_lines(i.sales, i.schedule, i.mappings)
     rows = typed(jr.export_rows(lines, entry_number, entry_date), EXPORT_ROWS)
     out_dir = out_dir or new_run_dir(spark, "sales_journal_export")
-    balance = typed(jr.journal_balance(lines), JOURNAL_BALANCE)
+    rows.write.parquet(os.path.join(out_dir, "lines"))
+    saved = spark.read.schema(rows.schema).parquet(os.path.join(out_dir, "lines"))
+    total = saved.agg(F.coalesce(F.sum("debit"), F.lit(0)).alias("debits"),
+                      F.coalesce(F.sum("credit"), F.lit(0)).alias("credits"), F.count(F.lit(1)).alias("lines"))
+    total = total.withColumn("difference", F.col("debits") - F.col("credits")).withColumn(
+        "balanced", F.abs("difference") <= 0.01)
+    balance = materialize(typed(total, JOURNAL_BALANCE))
     writers.run_concurrently(lambda job: writers.write_csv_report(*job), [
-        (rows.orderBy("line_no"), os.path.join(out_dir, "journal")),
+        (saved.orderBy("line_no"), os.path.join(out_dir, "journal")),
         (balance, os.path.join(out_dir, "balance"))])
-    return spark.read.schema(EXPORT_ROWS).option("header", True).csv(os.path.join(out_dir, "journal"))
+    checked = balance.first()
+    if not checked["balanced"]:
+        logging.getLogger(__name__).warning("journal %s is out of balance by %s", entry_number, checked["difference"])
+    return saved
 
 
 POSTING = "line_no int, side string, account string, account_id string, amount decimal(24,2), balanced boolean"
@@ -392,7 +409,7 @@ def sales_report_exports(spark: SparkSession, base: str, out_dir: str | None = N
     lines = jr.journal_lines(sales, i.schedule, i.mappings)
     datasets = {
         "tour_summary": typed(rp.tour_summary(sales), rp.TOUR_SUMMARY),
-        "filtered_sales": collected,
+        "filtered_sales": typed(collected, FILTERED_SALES),
         "journal": typed(jr.export_rows(lines, DEFAULT_ENTRY_NUMBER, DEFAULT_ENTRY_DATE), EXPORT_ROWS),
         "journal_details": rp.journal_details(fee_ops.full_fees(collected, i.schedule)),
         "affiliate_revenue": rp.affiliate_revenue(sales),

@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
+# Text stays as it is: outer spaces are not trimmed.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv_report(df: DataFrame, path: str) -> str:
     """One report as a CSV folder with a header row."""
-    df.write.option("header", True).csv(path)
+    df.write.options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -37,7 +41,7 @@ def write_bundle(datasets: dict[str, DataFrame], out_dir: str, fmt: str = "parqu
         name, df = item
         writer = df.write.format(fmt)
         if fmt == "csv":
-            writer = writer.option("header", True)
+            writer = writer.options(**CSV_OPTIONS)
         writer.save(os.path.join(out_dir, name))
 
     run_concurrently(write, list(datasets.items()))
@@ -120,10 +124,15 @@ def read_latest(spark: SparkSession, table_dir: str, schema: str | None = None)
     return reader.parquet(version_path(table_dir, versions[-1]))
 
 
+def next_version_dir(spark: SparkSession, table_dir: str) -> str:
+    """Folder of the version that comes after all written ones."""
+    versions = _all_versions(spark, table_dir)
+    return version_path(table_dir, (versions[-1] + 1) if versions else 1)
+
+
 def write_version(df: DataFrame, table_dir: str, partition_by: str | None = None) -> str:
     """Write ``df`` whole as the next version of the table; returns its path."""
-    versions = _all_versions(df.sparkSession, table_dir)
-    path = version_path(table_dir, (versions[-1] + 1) if versions else 1)
+    path = next_version_dir(df.sparkSession, table_dir)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -131,13 +140,18 @@ def write_version(df: DataFrame, table_dir: str, partition_by: str | None = None
     return path
 
 
-def replace_partitions(changed: DataFrame, table_dir: str, partition_col: str) -> str:
-    """Next version = the changed partitions whole, plus untouched partitions carried over."""
+def replace_partitions(changed: DataFrame, table_dir: str, partition_col: str,
+                       replaced: DataFrame | None = None) -> str:
+    """Next version = the changed partitions whole, plus untouched partitions carried over.
+
+    ``replaced`` lists the partitions to replace, those that end up empty
+    included; by default they are the ones with changed rows.
+    """
     spark = changed.sparkSession
-    current = read_latest(spark, table_dir)
+    current = read_latest(spark, table_dir, changed.schema)
     nxt = changed
     if current is not None:
-        touched = changed.select(partition_col).distinct()
+        touched = (changed if replaced is None else replaced).select(partition_col).distinct()
         kept = current.select(*changed.columns).join(touched, partition_col, "left_anti")
         nxt = changed.unionByName(kept)
     return write_version(nxt, table_dir, partition_by=partition_col)

@@ -81,12 +81,14 @@ class Tables:
 
 
 
-def read_banner_csv(spark: SparkSession, path: str, banner: str | None = None) -> DataFrame:
+def read_banner_csv(spark: SparkSession, path: str, banner: str | None = None,
+                    multi_line: bool = False) -> DataFrame:
     """Read a CSV export whose header may follow one banner line.
 
     The first two lines are inspected on the driver (only those lines); every
     column is read as text, and the banner and header rows are filtered out.
-    Headers are normalised to snake_case.
+    Headers are normalised to snake_case.  ``multi_line`` allows line breaks in
+    quoted text, at the price of reading each file in one task.
     """
     head = spark.read.text(path).limit(2).collect()
     lines = [r.value for r in head]
@@ -95,7 +97,7 @@ def read_banner_csv(spark: SparkSession, path: str, banner: str | None = None) -
     import csv
     names = next(csv.reader([header_line]))
     schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
-    df = (spark.read.schema(schema).option("multiLine", True).option("escape", '"')
+    df = (spark.read.schema(schema).option("multiLine", multi_line).option("escape", '"')
           .csv(path))
     first = F.col("c0")
     df = df.filter(~(F.coalesce(first == names[0], F.lit(False))))
@@ -112,13 +114,14 @@ HEADER_ALIASES = {
 }
 
 
-def read_export_csv(spark: SparkSession, path: str, table: str, banner: str | None = None) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str, table: str, banner: str | None = None,
+                    multi_line: bool = False) -> DataFrame:
     """A CSV export (optionally after a banner line) in the declared schema of ``table``.
 
     Headers become snake_case, required columns are checked, and the text is
     cast to the declared types; unknown columns pass through.
     """
-    df = read_banner_csv(spark, path, banner)
+    df = read_banner_csv(spark, path, banner, multi_line)
     df = df.toDF(*[HEADER_ALIASES.get(c, c) for c in df.columns])
     require_columns(df, schemas.REQUIRED.get(table, ()), table)
     return conform(df, schemas.TABLE_SCHEMAS[table], passthrough=True)
