@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.accounts import default_payment_account
+from ..functions.formatting import utc_date
 from ..functions.money import SUM, zero_sum
 from ..functions.planning import broadcast_small, materialize, typed
-from ..functions.text import contains_ci, strip
+from ..functions.text import contains_ci, flag_in, strip
 from .fees import FEE, full_share, prorated, with_prorated_fees
 from .reports import PAYMENT, REFUND, exclude_affiliate_collected, is_direct
 
@@ -400,8 +401,13 @@ def is_credit_not_gift(c: str = "payment_type") -> Column:
     return contains_ci(c, "credit") & ~contains_ci(c, "gift")
 
 
+def is_direct_card() -> Column:
+    """Paid by card to the operator itself, not to an affiliate."""
+    return is_card() & (F.col("receivable_from_affiliate") <= 0) & (F.col("received_from_affiliate") <= 0)
+
+
 def _daily(sales: DataFrame) -> DataFrame:
-    direct_card = is_card() & (F.col("receivable_from_affiliate") <= 0) & (F.col("received_from_affiliate") <= 0)
+    direct_card = is_direct_card()
     return sales.groupBy("created_at_date").agg(
         zero_sum(F.when(direct_card, F.col("subtotal_paid") + F.col("tax_paid") + F.col("processing_fee")))
         .alias("card_net"),
@@ -449,6 +455,26 @@ def payout_check(sales: DataFrame, payouts: DataFrame, period_from=None, period_
                       "card_fees decimal(24,2), payout_fees decimal(24,2)")
 
 
+def card_clearing_balance(sales: DataFrame, payouts: DataFrame) -> DataFrame:
+    """Per day: card takings, the processor's payouts, and what it still owes after that day.
+
+    Copies of a transaction count once and failed payouts don't count.  The
+    running balance is taken over one row per calendar day.
+    """
+    day = F.coalesce(F.col("created_at_date"), utc_date(F.col("created_at")))
+    taken = (sales.filter(is_direct_card())
+             .select("payment_or_refund_id", day.alias("day"),
+                     (F.col("subtotal_paid") + F.col("tax_paid") + F.col("processing_fee")).alias("takings"))
+             .dropDuplicates(["payment_or_refund_id"]))
+    paid = payouts.filter(~flag_in("status", "failed")).select(
+        F.col("period_end_date").alias("day"), F.col("net_payout_amount").alias("payouts"))
+    days = (taken.select("day", "takings").unionByName(paid, allowMissingColumns=True).groupBy("day")
+            .agg(zero_sum(F.col("takings")).alias("takings"), zero_sum(F.col("payouts")).alias("payouts")))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = days.withColumn("balance", F.sum(F.col("takings") - F.col("payouts")).over(so_far))
+    return typed(out, "day date, takings decimal(24,2), payouts decimal(24,2), balance decimal(28,2)")
+
+
 # ------------------------------------------------------- full-fee variant
 
 AFFILIATE_EXPENSE = "Affiliate Commission Expense"

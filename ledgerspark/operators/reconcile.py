@@ -266,6 +266,29 @@ def attach_notes(report: DataFrame, notes: DataFrame, report_label: str,
     return out.withColumn("notes", F.coalesce(F.col("notes"), F.lit("")))
 
 
+def three_way(bookings: DataFrame, payments: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every booking of the three sources: where it is found, and whether the money collected agrees.
+
+    Inputs hold each source row once.  The sources are stacked and summed by
+    booking, so one shuffle of partial sums serves all three.
+    """
+    def side(df: DataFrame, name: str, amount) -> DataFrame:
+        return df.filter(_has_key()).select("booking_id", F.lit(name).alias("side"), amount.cast(SUM).alias("amount"))
+
+    stacked = (side(bookings, "booking", _zero("total_paid"))
+               .unionByName(side(payments, "payments", _zero("subtotal_paid") + _zero("tax_paid")))
+               .unionByName(side(ledger, "ledger", _zero("amount") - _zero("open_balance"))))
+    sides = {"in_bookings": "booking", "in_payments": "payments", "in_ledger": "ledger"}
+    out = stacked.groupBy("booking_id").agg(
+        *[F.max(F.col("side") == s).alias(flag) for flag, s in sides.items()],
+        *[zero_sum(F.when(F.col("side") == s, F.col("amount"))).alias(f"{s}_paid") for s in sides.values()])
+    paid = [F.col(f"{s}_paid") for s in sides.values()]
+    out = out.withColumn("agrees", ~_gap(F.greatest(*paid) - F.least(*paid)))
+    return typed(out, "booking_id string, in_bookings boolean, in_payments boolean, in_ledger boolean, "
+                      "booking_paid decimal(24,2), payments_paid decimal(24,2), ledger_paid decimal(24,2), "
+                      "agrees boolean")
+
+
 # --------------------------------------------------------------- summaries
 
 def payment_totals(payments: DataFrame) -> DataFrame:

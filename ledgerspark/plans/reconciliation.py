@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.planning import materialize, materialize_all, typed
 from ..functions.text import flag_in, is_cancelled, strip
+from ..operators import audit
 from ..operators import notes as notes_ops
 from ..operators import reconcile as rec
 from ..sinks import writers
@@ -265,6 +266,42 @@ def booking_reconciliation(spark: SparkSession, base: str, out_dir: str | None =
     return typed(counts.unionByName(total), "report string, rows bigint")
 
 
+def three_way_reconciliation(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Match every booking across bookings, payments and ledger; write those that disagree as a report.
+
+    Repeated rows count once.  A transaction's ID and a ledger row's file and
+    sheet row name it, so only those and the amounts are compared; a booking
+    row has no such name and is compared whole.
+    """
+    t = Tables(spark, base)
+    payments = read_payments(t["txn_export"]).select(
+        "payment_or_refund_id", "booking_id", "subtotal_paid", "tax_paid").distinct()
+    ledger = matchable(with_mined_ids(t["ledger_export"])).select(
+        "export_file", "sheet_row", "booking_id", "amount", "open_balance").distinct()
+    out_dir = out_dir or new_run_dir(spark, "three_way_reconciliation")
+    result = materialize(rec.three_way(read_bookings(t["booking_export"].distinct()), payments, ledger))
+    writers.write_csv_report(result.filter(~F.col("agrees")), os.path.join(out_dir, "disagreements"))
+    return result
+
+
+def export_audit(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Count the rows that reports would drop, read as zero or count twice, and quarantine them."""
+    t = Tables(spark, base)
+    out_dir = out_dir or new_run_dir(spark, "export_audit")
+    names = ("txn_export", "booking_export", "ledger_export")
+
+    def quarantine(name: str) -> DataFrame:
+        bad = audit.bad_rows(t[name], audit.row_problems(name))
+        path = os.path.join(out_dir, "quarantine", name)
+        bad.write.parquet(path)
+        return audit.problem_counts(spark.read.schema(bad.schema).parquet(path), name)
+
+    first, *others = writers.run_concurrently(quarantine, names)
+    for other in others:
+        first = first.unionByName(other)
+    return first
+
+
 def void_requests(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """One void request per distinct open document of a cancelled booking.
 

@@ -401,6 +401,29 @@ def payout_check(spark: SparkSession, base: str, period_from=None, period_to=Non
     return jr.payout_check(i.sales, payouts, period_from, period_to)
 
 
+def card_clearing_balance(spark: SparkSession, base: str) -> DataFrame:
+    """What the card processor still owes, day by day."""
+    i = SalesInputs(spark, base)
+    return jr.card_clearing_balance(i.sales, read_payouts(i.tables["payouts"]))
+
+
+def proration_impact(spark: SparkSession, base: str) -> DataFrame:
+    """How much the rule of fee proration matters to fees and revenue."""
+    i = SalesInputs(spark, base)
+    return fee_ops.proration_impact(i.sales, i.schedule)
+
+
+def journal_fee_details(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Full fees by name per collected transaction; also writes the journal details with a column per fee."""
+    i = SalesInputs(spark, base)
+    schedule = i.schedule
+    collected = rp.exclude_affiliate_collected(i.sales, "any")
+    details = fee_ops.with_fee_columns(rp.journal_details(fee_ops.full_fees(collected, schedule)), schedule)
+    out_dir = out_dir or new_run_dir(spark, "journal_fee_details")
+    writers.write_csv_report(details, os.path.join(out_dir, "journal_details"))
+    return fee_ops.fee_details(collected, schedule)
+
+
 def sales_report_exports(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Write the tour summary, filtered sales, journal, details and four breakdowns, with a manifest."""
     i = SalesInputs(spark, base)

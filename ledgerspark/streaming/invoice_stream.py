@@ -34,13 +34,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def _committed(spark: SparkSession, out_dir: str) -> dict[int, str]:
-    """batch id -> committed attempt folder name."""
-    fs, p = _fs(spark, os.path.join(out_dir, "_commits"))
-    if not fs.exists(p):
-        return {}
+def _committed(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> dict[int, str]:
+    """batch id -> committed attempt folder name, of all batches or of one."""
+    fs, p = _fs(spark, os.path.join(out_dir, "_commits", "*" if batch_id is None else f"{batch_id}-*"))
     done: dict[int, str] = {}
-    for status in fs.listStatus(p):
+    for status in fs.globStatus(p) or []:
         name = status.getPath().getName()
         if "-" not in name:
             continue
@@ -55,7 +53,7 @@ def _committed(spark: SparkSession, out_dir: str) -> dict[int, str]:
 def process_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, out_dir: str) -> None:
     """Write one micro-batch's invoices, unless that batch is already committed."""
     spark = batch.sparkSession
-    if batch_id in _committed(spark, out_dir):
+    if _committed(spark, out_dir, batch_id):
         return
     attempt = uuid.uuid4().hex
     enriched = inv.enrich_events(batch).persist()
@@ -68,14 +66,52 @@ def process_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, out_dir:
          .write.json(root.format(kind="errors")))
     finally:
         enriched.unpersist()
+    _commit(spark, out_dir, batch_id, attempt)
+
+
+def _commit(spark: SparkSession, out_dir: str, batch_id: int, attempt: str) -> None:
     spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.text(
         os.path.join(out_dir, "_commits", f"{batch_id}-{attempt}"))
 
 
+def keep_versions(batch: DataFrame, batch_id: int, catalog: DataFrame, out_dir: str) -> None:
+    """Write one micro-batch's events with their invoices and requests, for :func:`current_invoices`.
+
+    Versions are only added, never merged in place, so neither the order nor
+    the size of the batches changes what is current in the end.
+    """
+    spark = batch.sparkSession
+    if _committed(spark, out_dir, batch_id):
+        return
+    attempt = uuid.uuid4().hex
+    enriched = inv.enrich_events(batch).persist()
+    try:
+        requests = inv.invoice_requests(enriched, inv.catalog_matches(enriched, catalog))
+        for kind, rows in (("versions", inv.invoice_versions(enriched)),
+                           ("requests", requests.select("event_id", "received_at", "request"))):
+            rows.write.parquet(os.path.join(out_dir, kind, f"batch_id={batch_id}", f"attempt={attempt}"))
+    finally:
+        enriched.unpersist()
+    _commit(spark, out_dir, batch_id, attempt)
+
+
+def read_versions(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The event versions and the requests of every committed batch."""
+    committed = sorted(_committed(spark, out_dir).items())
+    frames = []
+    for kind, schema in (("versions", inv.INVOICE_VERSIONS), ("requests", inv.VERSION_REQUESTS)):
+        paths = [os.path.join(out_dir, kind, f"batch_id={b}", f"attempt={a}") for b, a in committed]
+        frames.append(spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema))
+    return frames[0], frames[1]
+
+
 def run_invoice_stream(spark: SparkSession, events_path: str, catalog: DataFrame, out_dir: str,
                        checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                       available_now: bool = True):
-    """Start (or resume) the stream; with ``available_now`` it stops when caught up."""
+                       available_now: bool = True, process=process_batch):
+    """Start (or resume) the stream; with ``available_now`` it stops when caught up.
+
+    ``process`` writes a micro-batch: :func:`process_batch` or :func:`keep_versions`.
+    """
     reader = spark.readStream.schema(schemas.BOOKING_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -86,7 +122,7 @@ def run_invoice_stream(spark: SparkSession, events_path: str, catalog: DataFrame
         events_path = p.getParent().toString()
     stream = reader.parquet(events_path)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, catalog, out_dir)))
+              .foreachBatch(lambda df, batch_id: process(df, batch_id, catalog, out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
