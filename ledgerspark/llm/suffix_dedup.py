@@ -54,6 +54,8 @@ ANCHOR_BYTES = 16
 # A place is a part's number times this, plus a byte's position in the part.
 PART = 1 << 40
 SLICE_BYTES = 4 << 20
+# Anchors are sought in pieces whose temporary arrays fit a processor's cache.
+PIECE_BYTES = 128 << 10
 _NULL_ID = np.iinfo(np.int64).max
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -67,8 +69,8 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray):
     """Runs of strings that share an anchor: first and last start, the anchor's position and its hash."""
     wide = MATCH_BYTES - ANCHOR_BYTES + 1
     out = []
-    for low in range(0, len(data) - MATCH_BYTES + 1, SLICE_BYTES):
-        piece = data[low:low + SLICE_BYTES + MATCH_BYTES - 1]
+    for low in range(0, len(data) - MATCH_BYTES + 1, PIECE_BYTES):
+        piece = data[low:low + PIECE_BYTES + MATCH_BYTES - 1]
         word = _words(piece).astype(np.uint64)
         mixed = np.zeros(max(0, len(word) - ANCHOR_BYTES + 8), np.uint64)
         for depth in range(0, ANCHOR_BYTES, 8):
@@ -103,7 +105,7 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     left, group = leader, np.zeros(len(starts), np.int64)
     for depth in (0, 8):
         character = words[starts[left] + depth].astype(np.uint64)
-        order = np.lexsort((character, group)) if depth else np.argsort(character, kind="stable")
+        order = np.lexsort((character, group)) if depth else np.argsort(character)
         left, group, character = left[order], group[order], character[order]
         left, group = _groups(left, (np.diff(group) != 0) | (np.diff(character) != 0))
     # Deep: each round adds a level of branches to the blind tries of all groups.
@@ -135,12 +137,20 @@ def _groups(members: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _repeated(data: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Whether each suffix equals one of a document with a smaller ID."""
+    if not len(starts):
+        return np.zeros(0, bool)
     leader = equal_suffixes(data, starts)
     first = np.full(len(starts), _NULL_ID)
     np.minimum.at(first, leader, ids)
     return ids > first[leader]
 
 
+def _shared(keys: np.ndarray) -> np.ndarray:
+    """Which keys occur more than once; only their strings can have an equal here."""
+    _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    return counts[which] > 1
+
+
 def _stretches(at: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """First and last of each stretch of consecutive numbers, also cut where ``cuts`` changes."""
     if not len(at):
@@ -258,8 +268,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             often = np.isin(anchor + base, beside.of(base // PART)[0])
             first, last, key = first[often], last[often], key[often]
             starts, run = _spread(first, last)
-            owner = np.searchsorted(offsets, starts, side="right") - 1
-            gone = _repeated(data, starts, ids[owner])
+            meet = np.flatnonzero(_shared(key)[run])
+            owner = np.searchsorted(offsets, starts[meet], side="right") - 1
+            gone = np.zeros(len(starts), bool)
+            gone[meet] = _repeated(data, starts[meet], ids[owner])
             low, high = _stretches(starts[gone])
             # What no text of this slice settles goes on to meet the others.
             open_low, open_high = _stretches(starts[~gone], run[~gone])
@@ -291,13 +303,14 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def settled(table):
         known = table.filter(table.column("text").is_null())
         open_ = table.filter(table.column("text").is_valid())
+        open_ = open_.filter(pa.array(_shared(open_.column("key").to_numpy())))
         strings = open_.column("text").combine_chunks().cast(pa.large_binary()) if len(open_) else pa.array([], pa.large_binary())
         strings = strings.combine_chunks() if isinstance(strings, pa.ChunkedArray) else strings
         lengths = np.array([len(s) for s in strings.to_pylist()], np.int64)
         data = np.frombuffer(b"".join(strings.to_pylist()), np.uint8)
         begin = np.cumsum(lengths) - lengths
         starts, owner = _spread(begin, begin + lengths - MATCH_BYTES)
-        gone = _repeated(data, starts, open_.column("id").to_numpy()[owner]) if len(starts) else np.zeros(0, bool)
+        gone = _repeated(data, starts, open_.column("id").to_numpy()[owner])
         low, high = _stretches(starts[gone], owner[gone])
         from_ = np.searchsorted(begin, low, side="right") - 1
         shift = open_.column("place").to_numpy()[from_] - begin[from_] if len(low) else 0
