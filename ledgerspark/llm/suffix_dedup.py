@@ -197,8 +197,15 @@ class _Beside:
 
 
 def _write_beside(rows: DataFrame, folder: str) -> None:
-    rows.withColumn("part", F.floor(F.col("place") / PART).cast("int")).repartition("part").write.partitionBy(
-        "part").parquet(folder)
+    """Write rows by the part they belong to; the shuffle files behind them go as soon as they are written."""
+    spark, setting = rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        rows.withColumn("part", F.floor(F.col("place") / PART).cast("int")).repartition("part").write.partitionBy(
+            "part").parquet(folder)
+    finally:
+        spark.conf.set(setting, before)
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
