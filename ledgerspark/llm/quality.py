@@ -79,10 +79,10 @@ def _score(model: OrdinalModel, found: np.ndarray) -> float:
 
 
 def train(rated: DataFrame, grade_column: str = "grade", id_column: str = "doc_id", text_column: str = "text",
-          training_bytes: int = TRAINING_BYTES) -> OrdinalModel | None:
+          training_bytes: int = TRAINING_BYTES, size_column: str | None = None) -> OrdinalModel | None:
     """Learn from rated documents with grades 0, 1, 2, ...; None if there are none."""
     sample = training_texts(rated.where(F.col(grade_column).isNotNull()), grade_column, training_bytes,
-                            id_column, text_column)
+                            id_column, text_column, size_column)
     if not sample:
         return None
     rows = [(features(text), int(grade)) for text, grade in sample]
@@ -143,6 +143,7 @@ def grade(text: Column, model: OrdinalModel | None) -> Column:
 def grade_documents(docs: DataFrame, ratings: DataFrame, grade_column: str = "grade", id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Grade every document with a model learned from ``ratings`` (ID, grade): ID, expected grade, tail, kept."""
-    rated = docs.select(id_column, text_column).join(ratings.select(id_column, grade_column), id_column)
-    model = train(rated, grade_column, id_column, text_column)
+    sized = docs.select(id_column, text_column, F.octet_length(text_column).alias("_text_bytes"))
+    rated = sized.join(ratings.select(id_column, grade_column), id_column)
+    model = train(rated, grade_column, id_column, text_column, size_column="_text_bytes")
     return docs.select(id_column, grade(F.col(text_column), model).alias("found")).select(id_column, "found.*")

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 
 def training_texts(labelled: DataFrame, label_column: str, most_bytes: int, id_column: str = "doc_id",
-                   text_column: str = "text") -> list[tuple[str, object]]:
+                   text_column: str = "text", size_column: str | None = None) -> list[tuple[str, object]]:
     """(text, label) of about ``most_bytes`` of text, chosen by a hash of the ID and in its order.
 
     All rows are taken if they hold less.  The bound keeps the sample fit for
-    training in one process, whatever the size of the table.
+    training in one process, whatever the size of the table.  ``size_column``
+    holds the texts' bytes; taken before a join, it spares moving the texts.
     """
-    size = F.coalesce(F.octet_length(text_column), F.lit(0))
+    size = F.coalesce(F.col(size_column) if size_column else F.octet_length(text_column), F.lit(0))
     held = labelled.agg(F.sum(size)).first()[0] or 0
     draw = F.shiftrightunsigned(F.xxhash64(F.col(id_column), F.lit("training")), 11) / F.lit(float(1 << 53))
     chosen = labelled if held <= most_bytes else labelled.where((draw < most_bytes / held) & (size <= most_bytes // 16))
