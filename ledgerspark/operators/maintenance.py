@@ -28,37 +28,37 @@ ACCOUNT_DDL = ("account_id string, name string, fully_qualified_name string, cla
 
 # ---------------------------------------------------------------- accounts
 
-def read_accounts(documents: DataFrame, text_col: str = "value", doc_col: str = "doc_no") -> DataFrame:
-    """Landed account-list JSON documents to one row per account object.
+def read_accounts(lists: DataFrame) -> DataFrame:
+    """Landed account-list responses (``account_lists``) to one row per account object.
 
-    A document may be ``{"QueryResponse": {"Account": ...}}``, ``{"accounts": ...}``,
+    A response may be ``{"QueryResponse": {"Account": ...}}``, ``{"accounts": ...}``,
     a plain list of accounts, or one account object; the wrapped value may be a
     list or a bare object, and a list whose first element is such a wrapper is
-    unwrapped too.  Elements that are not objects are dropped.  ``doc_no`` and
-    ``position`` give each account's landing order.
+    unwrapped too.  List entries that are not objects are dropped, and an empty
+    wrapper holds no account.  A response that is null, blank or cut off gives
+    no rows.  ``landed_at``, ``landing_id`` and ``position`` give the order in
+    which accounts landed.
     """
-    doc = strip(F.col(text_col))
-    first = F.when(doc.startswith("["), F.get_json_object(doc, "$[0]"))
-    wrapper = F.coalesce(first, doc)
-    qr = F.get_json_object(wrapper, "$.QueryResponse.Account")
-    acc = F.get_json_object(wrapper, "$.accounts")
-    unwrapped = F.coalesce(qr, acc)
-    value = F.when(unwrapped.isNotNull(), unwrapped).otherwise(doc)
-    value = strip(value)
-    elements = F.when(value.startswith("["), F.from_json(value, "array<string>")).otherwise(F.array(value))
-    exploded = documents.select(F.col(doc_col).alias("doc_no"),
-                                F.posexplode_outer(elements).alias("position", "element"))
-    objects = exploded.filter(strip(F.col("element")).startswith("{"))
+    doc = strip(F.col("body"))
+    whole = F.json_array_length(doc).isNotNull() | F.json_object_keys(doc).isNotNull()
+    wrapper = F.when(doc.startswith("["), F.get_json_object(doc, "$[0]")).otherwise(doc)
+    keys = F.json_object_keys(wrapper)
+    value = (F.when(F.array_contains(keys, "QueryResponse"), F.get_json_object(wrapper, "$.QueryResponse.Account"))
+             .when(F.array_contains(keys, "accounts"), F.get_json_object(wrapper, "$.accounts"))
+             .otherwise(doc))
+    elements = F.when(F.col("value").startswith("["), F.from_json("value", "array<string>")).otherwise(F.array("value"))
+    objects = (lists.filter(whole).select("landed_at", "landing_id", value.alias("value"))
+               .select("landed_at", "landing_id", F.posexplode(elements).alias("position", "element"))
+               .filter(F.col("element").startswith("{")))
     parsed = objects.withColumn("a", F.from_json("element", (
         "Id string, Name string, FullyQualifiedName string, Classification string, AccountType string, "
         "AccountSubType string, Active boolean")))
-    out = parsed.select(
-        "doc_no", "position",
+    return parsed.select(
+        "landed_at", "landing_id", "position",
         F.col("a.Id").alias("account_id"), F.col("a.Name").alias("name"),
         F.col("a.FullyQualifiedName").alias("fully_qualified_name"),
         F.col("a.Classification").alias("classification"), F.col("a.AccountType").alias("account_type"),
         F.col("a.AccountSubType").alias("account_subtype"), F.col("a.Active").alias("active"))
-    return out
 
 
 def classify_accounts(accounts: DataFrame) -> DataFrame:
@@ -90,10 +90,10 @@ def sync_accounts(current: DataFrame, landed: DataFrame, scope: Column | None =
     """Deactivate stored accounts in ``scope`` (all by default), then upsert the landed list.
 
     Landed rows need an ID and a name; the last landed duplicate of an ID wins
-    (greatest ``doc_no``, then ``position``); a missing active flag means active.
+    (by ``landed_at``, ``landing_id`` and ``position``); a missing active flag means active.
     """
     valid = landed.filter(~is_blank("account_id") & ~is_blank("name"))
-    order = F.struct("doc_no", "position")
+    order = F.struct("landed_at", "landing_id", "position")
     latest = valid.groupBy("account_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in ACCOUNT_COLUMNS if c != "account_id"]), order).alias("l"))
     latest = latest.select("account_id", *[F.col(f"l.{c}").alias(c) for c in ACCOUNT_COLUMNS if c != "account_id"])

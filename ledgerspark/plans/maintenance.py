@@ -19,6 +19,16 @@ from .sales import SalesInputs
 DEFAULT_RUN_TIME = _dt.datetime(2025, 12, 31, 23, 0, tzinfo=_dt.timezone.utc)
 
 
+def read_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Every account object of the landed account lists."""
+    return mt.read_accounts(Tables(spark, base)["account_lists"])
+
+
+def sync_accounts(spark: SparkSession, base: str, scope=None) -> DataFrame:
+    """The stored accounts after the landed account lists."""
+    return mt.sync_accounts(Tables(spark, base)["gl_accounts"], read_accounts(spark, base), scope)
+
+
 def classify_accounts(spark: SparkSession, base: str) -> DataFrame:
     return mt.classify_accounts(Tables(spark, base)["gl_accounts"])
 
@@ -129,15 +139,13 @@ def fees_table(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------- whole jobs
 
-def accounts_refresh(spark: SparkSession, current: DataFrame, landed_documents: DataFrame,
-                     table_dir: str | None = None, scope=None) -> DataFrame:
-    """Read a landed account list, classify it, deactivate stored accounts in scope, upsert.
+def accounts_refresh(spark: SparkSession, base: str, table_dir: str | None = None, scope=None) -> DataFrame:
+    """Read the landed account lists, deactivate stored accounts in scope, upsert the landed ones, classify.
 
-    ``landed_documents`` holds one JSON document per row (``doc_no``, ``value``).
-    Returns the next accounts snapshot with each account's category.
+    All landed responses count as one list, in landing order.  Returns the next
+    accounts snapshot with the category of each active account.
     """
-    landed = mt.read_accounts(landed_documents)
-    nxt = mt.sync_accounts(current, landed, scope)
+    nxt = sync_accounts(spark, base, scope)
     cats = mt.classify_accounts(nxt).select("account_id", "category")
     out = nxt.join(cats, "account_id", "left")
     table_dir = table_dir or new_run_dir(spark, "gl_accounts")

@@ -54,6 +54,7 @@ ACCOUNT_MAPPINGS = (
     "mapping_type string, item string, account string, account_type string, account_id string, "
     "is_active boolean, updated_at timestamp"
 )
+ACCOUNT_LISTS = "landing_id bigint, landed_at timestamp, body string"
 CATALOG_ITEMS = "item_id string, name string, position int"
 
 # A custom field of a booking, and a customer type's price prototype.
@@ -89,6 +90,7 @@ TABLE_SCHEMAS = {
     "tour_fees": TOUR_FEES,
     "gl_accounts": GL_ACCOUNTS,
     "account_mappings": ACCOUNT_MAPPINGS,
+    "account_lists": ACCOUNT_LISTS,
     "catalog_items": CATALOG_ITEMS,
 }
 

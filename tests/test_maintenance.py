@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import maintenance as mt
+from ledgerspark.plans import maintenance as plans
 
 ACC = '{"Id": "%s", "Name": "%s", "Classification": "Asset", "AccountType": "Bank", "Active": %s}'
 
 
 def _docs(spark, docs):
-    return spark.createDataFrame(list(enumerate(docs, 1)), "doc_no long, value string")
+    """Responses that landed one after the other."""
+    lists = spark.createDataFrame(list(enumerate(docs, 1)), "landing_id long, body string")
+    return lists.withColumn("landed_at", F.timestamp_seconds("landing_id"))
 
 
 def test_read_accounts_every_response_shape(spark):
@@ -29,6 +35,19 @@ def test_read_accounts_every_response_shape(spark):
                    "6": "Payroll", "7": "Petty Cash"}
 
 
+def test_responses_without_accounts_give_no_rows(spark):
+    cut_off = '{"accounts": [%s, {"Id": "9", "Na' % (ACC % ("8", "Cash", "true"))  # made up for the test
+    docs = [None, "", "  ", "null", "[]", "[null, 3]", '{"accounts": []}', '[{"accounts": null}]',
+            '[{"QueryResponse": {}}]', '{"QueryResponse": null}', cut_off]
+    assert mt.read_accounts(_docs(spark, docs)).count() == 0
+
+
+def test_account_fields_of_other_types_and_missing_keys(spark):
+    docs = ['\n[{"Id": 12, "Name": "Caf\\u00e9 ", "Active": null, "CurrentBalance": 3.5}, {"Name": "No id"}]\n']
+    got = [(r.position, r.account_id, r.name, r.active) for r in mt.read_accounts(_docs(spark, docs)).collect()]
+    assert sorted(got) == [(0, "12", "Caf\u00e9 ", None), (1, None, "No id", None)]
+
+
 def test_sync_last_duplicate_wins_and_scope_limits_deactivation(spark):
     current = spark.createDataFrame(
         [("1", "Cash", None, "Asset", "Bank", None, True), ("9", "Old Income", None, "Revenue", "Income", None, True)],
@@ -94,3 +113,38 @@ def test_register_search_and_status_update(spark):
     assert after["V1-20250801-001"].status == "approved" and after["V1-20250801-001"].notes is None
     assert after["V1-20250801-001"].updated_at == dt.datetime(2026, 1, 2)
     assert after["V1-20250701-001"].status == "draft" and after["V1-20250701-001"].updated_at is None
+
+
+def _accounts_by_hand(table):
+    """The accounts of a folder's landed lists, read with the json module in landing order."""
+    found = []
+    for row in sorted(table.collect(), key=lambda r: (r.landed_at, r.landing_id)):
+        try:
+            value = json.loads(row.body)
+        except ValueError:
+            continue
+        head = value[0] if isinstance(value, list) and value else value
+        if isinstance(head, dict) and "QueryResponse" in head:
+            value = (head["QueryResponse"] or {}).get("Account")
+        elif isinstance(head, dict) and "accounts" in head:
+            value = head["accounts"]
+        found += [a for a in (value if isinstance(value, list) else [value]) if isinstance(a, dict)]
+    return found
+
+
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
+def test_accounts_refresh_over_landed_lists(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    landed = _accounts_by_hand(spark.read.parquet(f"{base}/account_lists.parquet"))
+    rows = plans.read_accounts(spark, base).collect()
+    assert landed and Counter((a.get("Id") and str(a["Id"]), a.get("Name"), a.get("Active")) for a in landed) == Counter(
+        (r.account_id, r.name, r.active) for r in rows)
+    last = {str(a["Id"]): a for a in landed if str(a.get("Id") or "").strip() and (a.get("Name") or "").strip()}
+    stored = {r.account_id for r in spark.read.parquet(f"{base}/gl_accounts.parquet").collect()}
+    got = {r.account_id: r for r in plans.accounts_refresh(spark, base).collect()}
+    assert got.keys() == stored | last.keys()
+    for key, row in got.items():
+        wanted = last.get(key)
+        assert row.active is (wanted is not None and wanted.get("Active") is not False)
+        assert wanted is None or row.name == wanted["Name"]
+        assert (row.category is not None) == row.active
