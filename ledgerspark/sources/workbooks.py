@@ -50,7 +50,7 @@ _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _EXCEL_EPOCH = _dt.date(1899, 12, 30)
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 
-ROW_SCHEMA = "export_file string, sheet_row int, cells array<string>"
+ROW_SCHEMA = "path string, export_file string, sheet_row int, cells array<string>"
 
 
 def _column_index(letters: str) -> int:
@@ -143,8 +143,8 @@ def _decode_batches(batches):
         for path, content in zip(batch["path"], batch["content"]):
             name = posixpath.basename(path)
             for sheet_row, cells in decode_workbook(name, bytes(content)):
-                rows.append((name, sheet_row, cells))
-        yield pd.DataFrame(rows, columns=["export_file", "sheet_row", "cells"])
+                rows.append((path, name, sheet_row, cells))
+        yield pd.DataFrame(rows, columns=["path", "export_file", "sheet_row", "cells"])
 
 
 def workbook_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -159,14 +159,15 @@ def read_ledger_workbooks(spark: SparkSession, path: str, header_row: int = HEAD
 
     Columns are found by header text in each file's header row, so files
     whose columns come in a different order read alike; missing columns are
-    null.  Empty rows are dropped by :func:`read_ledger`.
+    null.  Workbooks of one name in different folders are read apart.  Empty
+    rows are dropped by :func:`read_ledger`.
     """
     rows = workbook_rows(spark, path)
     headers = rows.filter(F.col("sheet_row") == header_row).select(
-        F.col("export_file").alias("_file"),
+        F.col("path").alias("_path"),
         F.transform("cells", lambda h: F.trim(F.coalesce(h, F.lit("")))).alias("_header"))
     data = rows.filter(F.col("sheet_row") > header_row)
-    j = data.join(headers, data["export_file"] == headers["_file"], "inner")
+    j = data.join(headers, data["path"] == headers["_path"], "inner")
 
     def cell(header_text: str):
         pos = F.array_position(F.col("_header"), header_text)

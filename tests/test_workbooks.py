@@ -84,3 +84,12 @@ def test_workbooks_read_into_the_ledger_table(spark):
     ids = {r.sheet_row: r.booking_id for r in ledger.filter("export_file = 'jan.xlsx'")
            .withColumn("booking_id", mine_booking_id()).collect()}
     assert ids == {6: "290000001", 7: "290000002", 8: "FH-77"}
+
+
+def test_workbooks_of_one_name_in_two_folders(spark):
+    folder = tempfile.mkdtemp(prefix="workbooks-")
+    for year, rows in (("2025", ROWS), ("2026", ROWS[:1])):
+        os.mkdir(os.path.join(folder, year))
+        write_workbook(os.path.join(folder, year, "jan.xlsx"), rows)
+    ledger = read_ledger_workbooks(spark, folder)
+    assert sorted(r.sheet_row for r in ledger.collect()) == [6, 6, 7, 8]
