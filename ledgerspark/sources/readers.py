@@ -9,6 +9,8 @@ are read by :func:`read_banner_csv`.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +91,10 @@ def read_banner_csv(spark: SparkSession, path: str, banner: str | None = None,
     column is read as text, and the banner and header rows are filtered out.
     Headers are normalised to snake_case.  ``multi_line`` allows line breaks in
     quoted text, at the price of reading each file in one task.
+
+    All files under ``path`` must have the same header: a line that starts with
+    two column names but is not that header fails the read, instead of letting
+    the rows below it land in the wrong columns.
     """
     head = spark.read.text(path).limit(2).collect()
     lines = [r.value for r in head]
@@ -100,7 +106,11 @@ def read_banner_csv(spark: SparkSession, path: str, banner: str | None = None,
     df = (spark.read.schema(schema).option("multiLine", multi_line).option("escape", '"')
           .csv(path))
     first = F.col("c0")
-    df = df.filter(~(F.coalesce(first == names[0], F.lit(False))))
+    cells = [F.coalesce(F.col(c), F.lit("")) for c in df.columns]
+    is_header = reduce(and_, [c.isin(names) & (c != "") for c in cells[:2]])
+    is_same = reduce(and_, [c == n for c, n in zip(cells, names)])
+    df = df.filter(F.when(~is_header, True).when(is_same, False).otherwise(
+        F.raise_error(F.lit(f"A file under {path} has other columns than the first one"))))
     if skip_banner:
         df = df.filter(~F.coalesce(first == banner, F.lit(False)))
     snake = [_snake(n) for n in names]

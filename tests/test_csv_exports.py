@@ -61,3 +61,21 @@ def test_payments_export_with_sales_banner(spark):
         Decimal("1050.00"), Decimal("1018.50"), Decimal("-31.50"))
     assert rows["7002"].is_refund and not rows["7002"].is_payment and rows["7002"].net == Decimal("-50.92")
     assert (rows["7003"].gross, rows["7003"].net, rows["7003"].booking_id) == (None, None, "4100000002")
+
+
+def test_files_of_a_folder_share_one_header(spark):
+    folder = os.path.dirname(_write(LINES))
+    with open(os.path.join(folder, "later.csv"), "w") as f:
+        f.write("\n".join([*LINES[:2], LINES[2].replace("290000001", "290000003")]) + "\n")
+    raw = read_export_csv(spark, folder, "booking_export", banner="Bookings")
+    assert sorted(r.booking_id for r in raw.select("booking_id").collect()) == ["#290000001", "#290000002", "#290000003"]
+
+
+def test_a_file_with_other_columns_fails(spark):
+    folder = os.path.dirname(_write(LINES))
+    swapped = LINES[1].replace("Total,Total Paid", "Total Paid,Total")
+    with open(os.path.join(folder, "later.csv"), "w") as f:
+        f.write("\n".join([LINES[0], swapped, LINES[2]]) + "\n")
+    raw = read_export_csv(spark, folder, "booking_export", banner="Bookings")
+    with pytest.raises(Exception, match="other columns"):
+        raw.select("total").collect()
