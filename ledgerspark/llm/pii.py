@@ -3,14 +3,20 @@
 Patterns find email addresses, IP addresses, card numbers and phone numbers;
 a match that fails its check (size, digits, checksum) is dropped.  These spans
 always stand.  Patterns miss what stands next to other numbers, or is written
-differently, so a second step proposes every short run of digit groups, and
-every address written with (at) and (dot), as a candidate for each kind.
+differently, so a second step proposes every run of digit groups of up to 19
+digits that holds no date, and every address written with (at) and (dot), as a
+candidate for each kind.
 Gradient-boosted trees score the candidates by their format and by what stands
 around them.  They learn from a bounded sample of the documents themselves:
 the patterns' spans are the examples, all other candidates the
 counter-examples, but for parts of a number that failed a check, which nothing
-is known about.  The threshold of each kind is set on kept-back examples for
-the wanted precision.  Among overlapping candidates the best one is taken.
+is known about unless they are too long for a phone and no card by checksum.
+Parts of a phone number aren't counter-examples, as they could be one where
+they stand alone.  Instead, each number is an example in its national forms
+too, without its + and, in several spellings, without its country code, and a
+counter-example where it breaks off early or runs on into the next number.
+The threshold of each kind is set on kept-back examples for the wanted
+precision.  Among overlapping candidates the best one is taken.
 
 Spans are counted in code points, end exclusive.  Defined results: a null text
 is an empty text and has no spans; if the sample has no example of a kind,
@@ -21,7 +27,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +42,10 @@ from .utf8 import slices
 KINDS = ("email", "ip", "card", "phone")
 TRAINING_BYTES = 12 << 20
 MOST_CANDIDATES = 60_000
-MOST_GROUPS = 5
+# Candidates scored at once, which bounds the memory for long tables of numbers.
+SCORED = 10_000
+LUHN = 11  # the feature that tells a valid checksum
+PHONE_DIGITS = range(10, 16)
 TREES, DEPTH, RATE = 30, 3, 0.3
 PRECISION = 0.995
 
@@ -47,6 +58,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPELLED = re.compile(r"[A-Za-z0-9._%+-]+ ?(?:\(at\)|\[at\]|@) ?[A-Za-z0-9-]+(?: ?(?:\(dot\)|\[dot\]|\.) ?[A-Za-z0-9-]+)+")
 _NUMBERS = re.compile(r"[0-9](?:[ ().-]{0,3}[0-9])+")
 _GROUP = re.compile(r"[0-9]+")
+_DATE = re.compile(r"(?<![0-9])(?:(?:19|20)[0-9]{2}([-.])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([-.])[01]?[0-9]\2(?:19|20)[0-9]{2})(?![0-9])")
 _HINTS = re.compile(r"(?i)(phone|tel|call|mobile|fax)|(card|visa|credit|pay)|(\bip\b|host|server|address)")
 
 
@@ -85,7 +97,7 @@ def pattern_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int
                 good = all(map(_small, found.split(".")))
             else:
                 digits = "".join(_GROUP.findall(found))
-                good = 14 <= len(digits) <= 19 and _luhn(digits) if kind == 2 else 10 <= len(digits) <= 15
+                good = 14 <= len(digits) <= 19 and _luhn(digits) if kind == 2 else len(digits) in PHONE_DIGITS
             if good:
                 spans.append((match.start(), kind, match.end()))
             elif kind != 1:
@@ -93,28 +105,35 @@ def pattern_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int
     return sorted(spans), failed
 
 
-def candidates(text: str) -> list[tuple[int, int, list[float]]]:
-    """(start, end, features) of every run of up to MOST_GROUPS digit groups, and of every spelled address."""
-    found = []
+def _opening(text: str, start: int) -> int:
+    """Where a number begins whose first digit is at ``start``."""
+    while start and text[start - 1] in "(+":
+        start -= 1
+    return start
+
+
+def candidates(text: str) -> Iterator[tuple[int, int, list[float]]]:
+    """(start, end, features) of every run of digit groups of up to 19 digits, and of every spelled address."""
     for match in _NUMBERS.finditer(text):
         groups = [(g.start() + match.start(), g.end() + match.start()) for g in _GROUP.finditer(match.group())]
         before = _HINTS.search(text, max(0, match.start() - 20), match.start())
         hint = before.lastindex if before else 0
+        dates = {at for d in _DATE.finditer(text, match.start(), match.end()) for at in range(*d.span())}
         for i in range(len(groups)):
-            start = groups[i][0]
-            while start and text[start - 1] in "(+":
-                start -= 1
-            for j in range(i, min(i + MOST_GROUPS, len(groups))):
-                end = groups[j][1]
-                sizes = [b - a for a, b in groups[i:j + 1]]
-                if 7 <= sum(sizes) <= 19 or len(sizes) == 4 and max(sizes) <= 3:
-                    found.append((start, end, _features(text, start, end, sizes, hint)))
+            start = _opening(text, groups[i][0])
+            sizes, digits = [], 0
+            for low, end in groups[i:i + 19]:
+                sizes.append(end - low)
+                digits += end - low
+                if digits > 19 or low in dates:
+                    break
+                if digits >= 7 or len(sizes) == 4 and max(sizes) <= 3:
+                    yield start, end, _features(text, start, end, sizes, hint)
     for match in _SPELLED.finditer(text) if "@" in text or "(at)" in text or "[at]" in text else ():
         name = match.group()
         parts = re.split(r" ?(?:\(dot\)|\[dot\]|\.) ?", name)
-        found.append((*match.span(), [1.0, len(parts), len(parts[-1]), float(" @" in name or "@ " in name or ". " in name)]
-                      + [0.0] * 12))
-    return found
+        yield (*match.span(), [1.0, len(parts), len(parts[-1]), float(" @" in name or "@ " in name or ". " in name)]
+               + [0.0] * 12)
 
 
 def _features(text: str, start: int, end: int, sizes: list[int], hint: int) -> list[float]:
@@ -168,8 +187,8 @@ class Booster:
 
 
 def fit_booster(x: np.ndarray, truth: np.ndarray) -> Booster:
-    """Boost trees on the logistic loss; the threshold comes from every fifth example, which isn't learned."""
-    back = np.arange(len(x)) % 5 == 0
+    """Boost trees on the logistic loss; the threshold comes from a random fifth of the examples, which isn't learned."""
+    back = np.random.default_rng(0).permutation(len(x)) % 5 == 0
     learned, wanted = x[~back], truth[~back].astype(float)
     share = np.clip(wanted.mean(), 1e-3, 1 - 1e-3)
     model = Booster(float(np.log(share / (1 - share))), [])
@@ -189,34 +208,69 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
           training_bytes: int = TRAINING_BYTES) -> list[Booster | None]:
     """One model per kind, from a bounded sample of the documents that hold a digit or an @."""
     rows = docs.where(F.col(text_column).rlike("[0-9@]"))
+    sample = training_texts(rows.withColumn("unlabelled", F.lit(0)) if "unlabelled" not in rows.columns else rows,
+                            "unlabelled", training_bytes, id_column, text_column)
+    return learn(text for text, _ in sample)
+
+
+def learn(texts: Iterable[str]) -> list[Booster | None]:
+    """One model per kind, from the patterns' spans in the texts."""
     x, kinds = [], []
-    for text, _ in training_texts(rows.withColumn("unlabelled", F.lit(0)) if "unlabelled" not in rows.columns else rows,
-                                  "unlabelled", training_bytes, id_column, text_column):
-        spans, failed = pattern_spans(text)
-        known = {(start, end): kind for start, kind, end in spans}
-        for start, end, features in candidates(text):
-            kind = known.get((start, end), -1)
-            if kind >= 0 or not any(a <= start and end <= b for a, b in failed):
-                x.append(features)
-                kinds.append(kind)
+    for text in texts:
+        for features, kind in _examples(text):
+            x.append(features)
+            kinds.append(kind)
         if len(x) >= MOST_CANDIDATES:
             break
     x, kinds = np.array(x, float).reshape(len(x), -1), np.array(kinds)
     return [fit_booster(x, kinds == k) if (kinds == k).sum() >= 10 else None for k in range(len(KINDS))]
 
 
+def _examples(text: str) -> Iterator[tuple[list[float], int]]:
+    """(features, kind) of the candidates that something is known about; -1 is none of the kinds."""
+    spans, failed = pattern_spans(text)
+    known = {(start, end): kind for start, kind, end in spans}
+    phones = [(start, end) for start, kind, end in spans if kind == 3]
+    for start, end, features in candidates(text):
+        kind = known.get((start, end), -1)
+        neither = features[1] >= PHONE_DIGITS.stop and not features[LUHN]
+        if kind >= 0 or not (any(a <= start and end <= b for a, b in failed) and not neither
+                             or any(start < b and a < end for a, b in phones)):
+            yield features, kind
+    for start, end in phones:
+        yield from _phone_forms(text[max(0, start - 20):start], text[start:end])
+
+
+def _phone_forms(before: str, number: str) -> Iterator[tuple[list[float], int]]:
+    """Examples of a number in its national forms, and counter-examples that end too early or too late."""
+    groups = [g.start() for g in _GROUP.finditer(number)]
+    forms = [number[1:]]
+    for at in groups[1:2]:
+        parts = _GROUP.findall(number, at)
+        forms += [number[_opening(number, at):], *(mark.join(parts) for mark in "-. "), "0" + " ".join(parts)]
+    for form in dict.fromkeys(forms):
+        text = f"{before}{form} {number[1:]}"
+        whole = len(before), len(before) + len(form)
+        for start, end, features in candidates(text):
+            if (start, end) == whole:
+                yield features, 3
+            elif start >= whole[0] and text[start:end] not in forms and (
+                    start == whole[0] and end > whole[1] or features[1] not in PHONE_DIGITS):
+                yield features, -1
+
+
 def find_spans(text: str, models: list[Booster | None]) -> tuple[list, list]:
     """(start, kind, end) of the patterns' spans, and of all spans."""
     base, _ = pattern_spans(text)
-    proposed = [c for c in candidates(text) if not any(c[0] < end and start < c[1] for start, _, end in base)]
-    if not proposed:
-        return base, base
-    x, scored = np.array([c[2] for c in proposed]), []
-    for kind, model in enumerate(models):
-        if model is not None:
-            score = model.score(x)
-            scored += [(-score[i], proposed[i][0] - proposed[i][1], proposed[i][0], kind, proposed[i][1])
-                       for i in np.flatnonzero(score >= model.least)]
+    free = (c for c in candidates(text) if not any(c[0] < end and start < c[1] for start, _, end in base))
+    scored = []
+    while proposed := list(islice(free, SCORED)):
+        x = np.array([c[2] for c in proposed])
+        for kind, model in enumerate(models):
+            if model is not None:
+                score = model.score(x)
+                scored += [(-score[i], proposed[i][0] - proposed[i][1], proposed[i][0], kind, proposed[i][1])
+                           for i in np.flatnonzero(score >= model.least)]
     taken = []
     for _, _, start, kind, end in sorted(scored):
         if not any(start < b and a < end for a, _, b in taken):

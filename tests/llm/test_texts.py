@@ -129,3 +129,21 @@ def test_personal_data_spans(spark):
     assert found[901].n_phone == 0 and found[901].spans.startswith("phone:5:22")
     assert found[902].spans == "email:0:5,email:5:11"
     assert found[903].n_card == 1
+
+
+@pytest.mark.parametrize("form, alone", [("+1 ({}) 555-{}", "({}) 555-{}"), ("+33 {:.1} 12 34 {:.2} 78", "0{:.1} 12 34 {:.2} 78")])
+def test_phone_numbers_in_national_form(form, alone):
+    # Made-up numbers.
+    rng = random.Random(5)
+    parts = [(str(rng.randrange(200, 999)), str(rng.randrange(1000, 9999))) for _ in range(120)]
+    models = pii.learn(f"words {form.format(*p)} more, {i} of 2024-01-{i % 28 + 1:02}" for i, p in enumerate(parts))
+    redacted = lambda text: pii.redact(text, pii.find_spans(text, models)[1])
+    assert all(redacted(alone.format(*p)) == "[phone]" for p in parts)
+    assert redacted(f"call {alone.format('555', '4567')} now") == "call [phone] now"
+    assert redacted("on 2024-01-05 10:22 we met 12 of 345") == "on 2024-01-05 10:22 we met 12 of 345"
+
+
+def test_numbers_of_many_digit_groups_are_proposed():
+    # A made-up number.
+    text = "01 23 45 67 89 01"
+    assert (0, len(text)) in {c[:2] for c in pii.candidates(text)}
