@@ -2,10 +2,12 @@
 
 Vectors are rotated pseudo-randomly (sign flips and fast Hadamard transforms,
 three times over); a hash is the axis, with its sign, to which the rotated
-vector lies closest.  A bucket's key joins several hashes.  Each of ``TABLES``
-tables uses its own rotations, and besides its own bucket a vector enters the
-next ``PROBES`` likely ones: those with the runner-up axis in one of the
-hashes.  Pairs that meet in a bucket are verified by their exact cosine in
+vector lies closest.  A bucket's key joins several hashes, more of them the more
+vectors there are.  Each table uses its own rotations, and besides its own
+bucket a vector enters the next ``PROBES`` likely ones: those with the runner-up
+axis in one of the hashes.  The more hashes a key joins, the rarer a near pair
+meets in a table, so there are as many tables as it takes to find a pair at the
+least cosine with a chance of ``RECALL``, at every size.  Pairs that meet in a bucket are verified by their exact cosine in
 double precision.
 
 Equal vectors are collapsed first and count by their number.  A large bucket
@@ -31,8 +33,10 @@ from pyspark.sql import functions as F
 from ..functions.planning import broadcast_small, materialize
 from .components import Forest, connected_components
 
-TABLES = 6
+RECALL = 0.997
+LEAST_TABLES = 6
 PROBES = 2
+SAMPLED_PAIRS = 1000
 BLOCK_VECTORS = 4096
 # Vectors that should share a bucket by chance, at most.
 BUCKET_VECTORS = 64
@@ -48,7 +52,7 @@ def _hadamard(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def bucket_keys(vectors: np.ndarray, hashes: int, tables: int = TABLES, probes: int = PROBES) -> np.ndarray:
+def bucket_keys(vectors: np.ndarray, hashes: int, tables: int, probes: int = PROBES) -> np.ndarray:
     """The keys of each vector's buckets: (vectors, tables * (1 + probes))."""
     size = max(2, 1 << (vectors.shape[1] - 1).bit_length())
     padded = np.zeros((len(vectors), size))
@@ -78,6 +82,21 @@ def bucket_keys(vectors: np.ndarray, hashes: int, tables: int = TABLES, probes:
     return np.stack(keys, axis=1).astype(np.int64)
 
 
+def tables_needed(hashes: int, length: int, least_cosine: float) -> int:
+    """The number of tables for ``RECALL``, from how often random pairs at the least cosine meet in one."""
+    rng = np.random.default_rng(0)
+    a, b = rng.normal(size=(2, SAMPLED_PAIRS, length))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-300)
+    b = least_cosine * a + math.sqrt(max(0.0, 1 - least_cosine ** 2)) * b
+    x, y = (bucket_keys(v, hashes, LEAST_TABLES).reshape(SAMPLED_PAIRS, LEAST_TABLES, -1) for v in (a, b))
+    chance = float((x[:, :, :, None] == y[:, :, None, :]).any(axis=(2, 3)).mean())
+    if chance == 0:
+        raise ValueError(f"vectors with a cosine of {least_cosine} are too far apart to be found by hashing")
+    return max(LEAST_TABLES, math.ceil(math.log(1 - RECALL) / math.log(1 - chance))) if chance < 1 else LEAST_TABLES
+
+
 def link_block(vectors: np.ndarray, keys: np.ndarray, key: int, weights: np.ndarray, side: np.ndarray,
                least_cosine: float) -> tuple[np.ndarray, Forest]:
     """Links among the vectors of one group, counted if ``key`` is the first bucket that a pair shares.
@@ -86,13 +105,14 @@ def link_block(vectors: np.ndarray, keys: np.ndarray, key: int, weights: np.ndar
     block that is compared within itself.
     """
     counts, forest = np.zeros(len(vectors), np.int64), Forest(len(vectors))
+    compared = max(1, (1 << 23) // keys.shape[1] ** 2)  # pairs whose keys are compared at once
     for low in range(0, len(vectors), 512):
         a, b = np.nonzero(vectors[low:low + 512] @ vectors[low:].T >= least_cosine)
         a, b = a + low, b + low
         pairs = (a < b) & ((side[a] != side[b]) | (side[a] == 2))
         a, b = a[pairs], b[pairs]
-        for start in range(0, len(a), 1 << 15):
-            x, y = a[start:start + (1 << 15)], b[start:start + (1 << 15)]
+        for start in range(0, len(a), compared):
+            x, y = a[start:start + compared], b[start:start + compared]
             shared = (keys[x][:, :, None] == keys[y][:, None, :]).any(axis=2)
             first = np.where(shared, keys[x], np.iinfo(np.int64).max).min(axis=1) == key
             counts += np.bincount(x[first], weights[y[first]], len(counts)).astype(np.int64)
@@ -121,6 +141,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: str =
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")))
     size = 2 * max(2, 1 << (max(1, length) - 1).bit_length())
     hashes = max(1, math.ceil(math.log(max(1, distinct.count()) / BUCKET_VECTORS + 1, size)))
+    tables = tables_needed(hashes, max(1, length), least_cosine)
 
     def add_keys(batches):
         for batch in batches:
@@ -129,7 +150,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: str =
             x /= np.linalg.norm(x, axis=1, keepdims=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("first_id"), batch.column("copies"), pa.array(list(x), pa.list_(pa.float64())),
-                 pa.array(list(bucket_keys(x, hashes)), pa.list_(pa.int64()))], ["first_id", "copies", "unit", "keys"])
+                 pa.array(list(bucket_keys(x, hashes, tables)), pa.list_(pa.int64()))], ["first_id", "copies", "unit", "keys"])
 
     hashed = materialize(distinct.mapInArrow(
         add_keys, "first_id bigint, copies bigint, unit array<double>, keys array<bigint>"))

@@ -122,6 +122,16 @@ def test_near_vectors(spark):
         assert (r.n_links, r.component_id, r.kept) == (links, group, group == r.vec_id)
 
 
+@pytest.mark.parametrize("hashes", [1, 2, 3, 4])
+def test_near_pairs_are_found_however_many_hashes_a_key_joins(hashes):
+    rng = np.random.default_rng(6)
+    pairs = np.stack([np.linalg.qr(rng.normal(size=(64, 2)))[0].T for _ in range(1500)])
+    near = 0.9 * pairs[:, 0] + np.sqrt(1 - 0.9 ** 2) * pairs[:, 1]
+    tables = embedding_dedup.tables_needed(hashes, 64, 0.9)
+    x, y = (embedding_dedup.bucket_keys(v, hashes, tables) for v in (pairs[:, 0], near))
+    assert (x[:, :, None] == y[:, None, :]).any(axis=(1, 2)).mean() >= 0.99
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     for job in (exact_dedup.label_copies, exact_dedup.drop_copies, simhash.near_groups, simhash.drop_near_copies,
