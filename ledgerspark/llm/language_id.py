@@ -3,7 +3,7 @@
 A text's subwords are its 3- and 4-byte strings, hashed into ``BUCKETS``
 embeddings.  Their average goes through a linear layer and a softmax.  The
 model is trained by stochastic gradient descent in numpy on a bounded sample
-of labelled documents, on whole texts and on short cuttings of them.  A part
+of labelled documents, which holds every language of the table, on whole texts and on short cuttings of them.  A part
 of the sample is kept back to calibrate it: a temperature makes the score an
 honest probability, and predictions are rejected below the score under which
 most of them are wrong.
@@ -18,6 +18,7 @@ between languages go to the first by name.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from .sampling import training_texts
+from .sampling import texts_of_every_label
 from .utf8 import PIECE_BYTES, flat
 
 BUCKETS = 1 << 15
@@ -100,17 +101,25 @@ def _examples(sample: list[tuple[str, str]], rng: np.random.Generator) -> list[t
     return out
 
 
+def _split(sample: list[tuple[str, str]]) -> tuple[list[tuple[str, str]], list[tuple[str, str]]]:
+    """Keep every fifth text of each language back, so that the rarest ones are learned too."""
+    parts, seen = ([], []), Counter()
+    for text, label in sample:
+        seen[label] += 1
+        parts[seen[label] % 5 == 0].append((text, label))
+    return parts[0], parts[1] or sample
+
+
 def train(labelled: DataFrame, label_column: str = "lang", id_column: str = "doc_id", text_column: str = "text",
           training_bytes: int = TRAINING_BYTES) -> LanguageModel | None:
     """Learn from a bounded sample of the labelled rows; None if there are none."""
     rows = labelled.where(F.col(label_column).isNotNull() & has_letter(F.col(text_column)))
-    sample = training_texts(rows, label_column, training_bytes, id_column, text_column)
+    sample = texts_of_every_label(rows, label_column, training_bytes, id_column, text_column)
     languages = sorted({label for _, label in sample})
     if not languages:
         return None
     rng = np.random.default_rng(0)
-    kept_back = sample[::5] if len(sample) >= 50 else sample
-    learned = [s for i, s in enumerate(sample) if i % 5] if len(sample) >= 50 else sample
+    learned, kept_back = _split(sample) if len(sample) >= 50 else (sample, sample)
     features = []
     for text, label in _examples(learned, rng):
         data = _lower(np.frombuffer(text.encode(), np.uint8))

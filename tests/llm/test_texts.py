@@ -97,6 +97,17 @@ def test_languages_are_told_apart_on_held_out_documents(spark):
     assert language_id.identify(docs.limit(0)).count() == 0
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark):
+    rng = random.Random(7)
+    tongues = {"x": ["ka", "to", "mi", "ru"], "y": ["str", "ung", "ach", "ein"], "z": ["éa", "oux", "que", "lè"]}
+    rows = [(i, _speech(rng, tongues[t], 60), t) for i, t in enumerate(["x", "y"] * 3000 + ["z"] * 30)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language_id.train(docs, training_bytes=100_000)
+    assert model.languages == ["x", "y", "z"]
+    found = docs.where("lang = 'z'").select(language_id.predict(docs.text, model).alias("found")).select("found.*").collect()
+    assert sum(r.lang_pred == "z" and not r.rejected for r in found) >= 29
+
+
 def test_quality_grades_follow_the_ratings(spark):
     rng = random.Random(2)
     rows = []
