@@ -12,8 +12,9 @@ As the model is linear, embeddings and layer are multiplied once after
 training; prediction then sums one small row for each subword of the text.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0
-and is rejected, and so is any text if there is nothing to learn from; ties
-between languages go to the first by name.
+and is rejected, and so is any text if there is nothing to learn from, but then
+no document with a letter is dropped; ties between languages go to the first by
+name.
 """
 
 from __future__ import annotations
@@ -204,7 +205,12 @@ def identify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
 
 def drop_unidentified(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       label_column: str = "lang") -> DataFrame:
-    """The documents whose language is recognised, in the columns of ``docs``."""
+    """The documents whose language is recognised, in the columns of ``docs``.
+
+    If there is nothing to learn from, all documents that have a letter.
+    """
     model = train(docs.where(~held_out(F.col(id_column))), label_column, id_column, text_column)
+    if model is None:
+        return docs.where(has_letter(F.col(text_column)))
     packed = docs.select(F.struct("*").alias("doc"), predict(F.col(text_column), model).alias("found"))
     return packed.where(~F.col("found.rejected")).select("doc.*")

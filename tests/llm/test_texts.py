@@ -97,6 +97,12 @@ def test_languages_are_told_apart_on_held_out_documents(spark):
     assert language_id.identify(docs.limit(0)).count() == 0
 
 
+def test_no_text_is_dropped_without_labels(spark):
+    docs = spark.createDataFrame([(1, "a b", None), (2, "été", None), (3, "12", None), (4, None, None)],
+                                 "doc_id bigint, text string, lang string")
+    assert sorted(r.doc_id for r in language_id.drop_unidentified(docs).collect()) == [1, 2]
+
+
 def test_rare_languages_are_learned_from_a_bounded_sample(spark):
     rng = random.Random(7)
     tongues = {"x": ["ka", "to", "mi", "ru"], "y": ["str", "ung", "ach", "ein"], "z": ["éa", "oux", "que", "lè"]}
