@@ -38,6 +38,8 @@ TABLE_WORDS = 1 << 18
 LONGEST_TABLE_WORD = 64
 # Words that a worker process remembers, with their ids, from one piece of text to the next.
 KNOWN_WORDS = 1 << 19
+# Bytes of text that are split and encoded together.  Every word of it takes several times its own bytes.
+TEXT_BYTES = 4 << 20
 # Distinct words that are encoded as one text.
 WORDS_TOGETHER = 2000
 
@@ -185,7 +187,7 @@ def word_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """(word, n) of every distinct word of all texts."""
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_BYTES):
                 words, _ = split_words(*flat(part.column("text")))
                 counted = words.value_counts()
                 yield pa.RecordBatch.from_arrays([counted.field("values").cast(pa.binary()), counted.field("counts")],
@@ -240,7 +242,7 @@ def round_trip(docs: DataFrame, vocabulary_path: str | None = None, id_column: s
     def run(batches):
         encoder = WordEncoder(*shared.value)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_BYTES):
                 ids, bounds = encoder.encode(part.column("text"))
                 decoded = encoder.decode(ids, bounds)
                 runs = [ids[a:b] for a, b in zip(bounds, bounds[1:])]

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, embedding_dedup, exact_dedup, language_id, mixing, pii, quality, simhash, suffix_dedup, token_shards
+from . import (bpe, embedding_dedup, exact_dedup, language_id, mixing, packing, pii, quality, simhash, source_audit,
+               suffix_dedup, token_shards, vector_codes)
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,3 +65,19 @@ def near_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each document holds email, IP, card and phone data."""
     return pii.find_personal_data(_documents(spark, base_dir))
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each source apart."""
+    return source_audit.audit_sources(_documents(spark, base_dir))
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding as four codebook entries, with the error that this costs."""
+    table, books = vector_codes.compress(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+    return table.withColumn("codebooks_sha256", F.lit(vector_codes.codebook_digest(books)))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of every document stands in training sequences of 1024 tokens."""
+    return packing.pack_documents(_documents(spark, base_dir))
