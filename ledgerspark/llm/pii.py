@@ -19,17 +19,19 @@ The threshold of each kind is set on kept-back examples for the wanted
 precision.  Among overlapping candidates the best one is taken.
 
 Spans are counted in code points, end exclusive.  Defined results: a null text
-is an empty text and has no spans; if the sample has no example of a kind,
-only its pattern counts.
+is an empty text and has no spans; if the sample has fewer than ten examples of
+a kind, only its pattern counts, as in a table without numbers; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +58,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPELLED = re.compile(r"[A-Za-z0-9._%+-]+ ?(?:\(at\)|\[at\]|@) ?[A-Za-z0-9-]+(?: ?(?:\(dot\)|\[dot\]|\.) ?[A-Za-z0-9-]+)+")
+_AT = re.compile(r" ?(?:\(at\)|\[at\]|@)")
 _NUMBERS = re.compile(r"[0-9](?:[ ().-]{0,3}[0-9])+")
 _GROUP = re.compile(r"[0-9]+")
 _DATE = re.compile(r"(?<![0-9])(?:(?:19|20)[0-9]{2}([-.])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([-.])[01]?[0-9]\2(?:19|20)[0-9]{2})(?![0-9])")
@@ -73,23 +76,46 @@ def _small(part: str) -> bool:
     return len(part) < 3 or len(part) == 3 and part <= "255"
 
 
-def _emails(text: str):
-    """Matches of the email pattern, found from each @ so that long words cost nothing."""
-    end, at = 0, text.find("@")
-    while at >= 0:
+def _addresses(text: str, pattern: re.Pattern, marks: Iterator[int]) -> Iterator[re.Match]:
+    """Matches of an address pattern, found from each mark between name and host so that long words cost nothing."""
+    end = 0
+    for at in marks:
         start = at
         while start > end and text[start - 1] in _LOCAL:
             start -= 1
-        match = _EMAIL.match(text, start) if start < at else None
+        match = pattern.match(text, start) if start < at else None
         if match:
             end = match.end()
-            yield start, end
-        at = text.find("@", max(end, at + 1))
+            yield match
+
+
+def _marks(text: str) -> Iterator[int]:
+    at = text.find("@")
+    while at >= 0:
+        yield at
+        at = text.find("@", at + 1)
+
+
+class Spans:
+    """Intervals that can be asked whether one of them meets or holds another, by binary search."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        spans = sorted(spans)
+        self.starts = [start for start, _ in spans]
+        self.furthest = list(accumulate((end for _, end in spans), max))  # end of the first 1, 2, 3 ... intervals
+
+    def meets(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.furthest[before - 1] > start
+
+    def holds(self, start: int, end: int) -> bool:
+        before = bisect_right(self.starts, start)
+        return before > 0 and self.furthest[before - 1] >= end
 
 
 def pattern_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
     """(start, kind, end) of every span that passes its check, in order, and the (start, end) that failed."""
-    spans, failed = [(start, 0, end) for start, end in _emails(text)], []
+    spans, failed = [(m.start(), 0, m.end()) for m in _addresses(text, _EMAIL, _marks(text))], []
     for kind, pattern in ((1, _IP), (2, _CARD), (3, _PHONE)):
         for match in pattern.finditer(text):
             found = match.group()
@@ -112,8 +138,11 @@ def _opening(text: str, start: int) -> int:
     return start
 
 
-def candidates(text: str) -> Iterator[tuple[int, int, list[float]]]:
-    """(start, end, features) of every run of digit groups of up to 19 digits, and of every spelled address."""
+def candidates(text: str, known: Spans = Spans(())) -> Iterator[tuple[int, int, list[float]]]:
+    """(start, end, features) of every run of digit groups of up to 19 digits, and of every spelled address.
+
+    Those that meet a ``known`` span are left out.
+    """
     for match in _NUMBERS.finditer(text):
         groups = [(g.start() + match.start(), g.end() + match.start()) for g in _GROUP.finditer(match.group())]
         before = _HINTS.search(text, max(0, match.start() - 20), match.start())
@@ -127,9 +156,11 @@ def candidates(text: str) -> Iterator[tuple[int, int, list[float]]]:
                 digits += end - low
                 if digits > 19 or low in dates:
                     break
-                if digits >= 7 or len(sizes) == 4 and max(sizes) <= 3:
+                if (digits >= 7 or len(sizes) == 4 and max(sizes) <= 3) and not known.meets(start, end):
                     yield start, end, _features(text, start, end, sizes, hint)
-    for match in _SPELLED.finditer(text) if "@" in text or "(at)" in text or "[at]" in text else ():
+    for match in _addresses(text, _SPELLED, (m.start() for m in _AT.finditer(text))):
+        if known.meets(*match.span()):
+            continue
         name = match.group()
         parts = re.split(r" ?(?:\(dot\)|\[dot\]|\.) ?", name)
         yield (*match.span(), [1.0, len(parts), len(parts[-1]), float(" @" in name or "@ " in name or ". " in name)]
@@ -222,7 +253,7 @@ def learn(texts: Iterable[str]) -> list[Booster | None]:
             kinds.append(kind)
         if len(x) >= MOST_CANDIDATES:
             break
-    x, kinds = np.array(x, float).reshape(len(x), -1), np.array(kinds)
+    x, kinds = np.array(x, float), np.array(kinds)
     return [fit_booster(x, kinds == k) if (kinds == k).sum() >= 10 else None for k in range(len(KINDS))]
 
 
@@ -231,11 +262,11 @@ def _examples(text: str) -> Iterator[tuple[list[float], int]]:
     spans, failed = pattern_spans(text)
     known = {(start, end): kind for start, kind, end in spans}
     phones = [(start, end) for start, kind, end in spans if kind == 3]
+    broken, dialled = Spans(failed), Spans(phones)
     for start, end, features in candidates(text):
         kind = known.get((start, end), -1)
         neither = features[1] >= PHONE_DIGITS.stop and not features[LUHN]
-        if kind >= 0 or not (any(a <= start and end <= b for a, b in failed) and not neither
-                             or any(start < b and a < end for a, b in phones)):
+        if kind >= 0 or not (broken.holds(start, end) and not neither or dialled.meets(start, end)):
             yield features, kind
     for start, end in phones:
         yield from _phone_forms(text[max(0, start - 20):start], text[start:end])
@@ -262,7 +293,7 @@ def _phone_forms(before: str, number: str) -> Iterator[tuple[list[float], int]]:
 def find_spans(text: str, models: list[Booster | None]) -> tuple[list, list]:
     """(start, kind, end) of the patterns' spans, and of all spans."""
     base, _ = pattern_spans(text)
-    free = (c for c in candidates(text) if not any(c[0] < end and start < c[1] for start, _, end in base))
+    free = candidates(text, Spans((start, end) for start, _, end in base))
     scored = []
     while proposed := list(islice(free, SCORED)):
         x = np.array([c[2] for c in proposed])
@@ -271,10 +302,11 @@ def find_spans(text: str, models: list[Booster | None]) -> tuple[list, list]:
                 score = model.score(x)
                 scored += [(-score[i], proposed[i][0] - proposed[i][1], proposed[i][0], kind, proposed[i][1])
                            for i in np.flatnonzero(score >= model.least)]
-    taken = []
+    taken = []  # in order and free of overlaps
     for _, _, start, kind, end in sorted(scored):
-        if not any(start < b and a < end for a, _, b in taken):
-            taken.append((start, kind, end))
+        at = bisect_left(taken, (end,))
+        if not at or taken[at - 1][2] <= start:
+            taken.insert(at, (start, kind, end))
     return base, sorted(base + taken)
 
 

@@ -164,3 +164,18 @@ def test_numbers_of_many_digit_groups_are_proposed():
     # A made-up number.
     text = "01 23 45 67 89 01"
     assert (0, len(text)) in {c[:2] for c in pii.candidates(text)}
+
+
+def test_personal_data_in_tables_with_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, None, 1), (2, "no numbers here", 1), (3, "", 1)], "doc_id bigint, text string, spans int")
+    assert [(r.doc_id, r.spans) for r in sorted(pii.find_personal_data(docs).collect())] == [(1, ""), (2, ""), (3, "")]
+    assert pii.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_personal_data_in_very_long_texts():
+    # Made-up addresses beside runs that would take hours if every start were tried.
+    models = pii.learn(f"call +1 555 555 {i:04} or 10.0.0.{i % 250} on 2024-01-{i % 28 + 1:02}" for i in range(200))
+    run = "a" * 1_000_000
+    base, spans = pii.find_spans(f"{run} x@y.org {run}@ {run}", models)
+    assert base == spans == [(1_000_001, 0, 1_000_008)]
+    assert len(pii.find_spans("10.0.0.1, " * 20_000, models)[0]) == 20_000
