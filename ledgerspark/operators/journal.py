@@ -425,6 +425,11 @@ def first_day_card_refunds(sales: DataFrame) -> DataFrame:
     return typed(out, "first_date date, refunds decimal(24,2)")
 
 
+def gap_status(gap: str) -> Column:
+    """How well takings and payouts agree."""
+    return F.when(F.abs(gap) < 10, "close").when(F.abs(gap) < 100, "reasonable").otherwise("significant")
+
+
 def payout_check(sales: DataFrame, payouts: DataFrame, period_from=None, period_to=None) -> DataFrame:
     """Card net revenue plus first-day card refunds against processor payouts."""
     daily = _daily(sales)
@@ -447,9 +452,7 @@ def payout_check(sales: DataFrame, payouts: DataFrame, period_from=None, period_
     j = card.withColumn("_k", F.lit(1)).join(pay.withColumn("_k", F.lit(1)), "_k").drop("_k")
     j = j.filter(F.col("card_rows") > 0)
     gap = (F.col("card_net") + F.col("first_day_refunds") - F.col("payout_net")).cast(SUM)
-    out = j.withColumn("gap", gap).withColumn(
-        "gap_status", F.when(F.abs("gap") < 10, "close").when(F.abs("gap") < 100, "reasonable")
-        .otherwise("significant"))
+    out = j.withColumn("gap", gap).withColumn("gap_status", gap_status("gap"))
     return typed(out, "card_net decimal(24,2), first_day_refunds decimal(24,2), "
                       "payout_net decimal(24,2), gap decimal(24,2), gap_status string, "
                       "card_fees decimal(24,2), payout_fees decimal(24,2)")

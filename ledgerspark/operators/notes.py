@@ -24,6 +24,9 @@ NOTE_LABELS = {
 }
 
 
+NOTE = "report string, booking_id string, notes string, last_updated timestamp"
+
+
 def latest_notes(raw_notes: DataFrame) -> DataFrame:
     """One note per (report, booking key): greatest last_updated, then greatest text."""
     keyed = raw_notes.withColumn("booking_id", booking_key("booking_id"))
@@ -38,6 +41,12 @@ def all_notes(latest: DataFrame) -> DataFrame:
     return typed(latest.filter(strip("notes") != ""), "report string, booking_id string, notes string")
 
 
+def own_notes(raw_notes: DataFrame) -> DataFrame:
+    """Trimmed, non-blank notes, latest per (report, booking key), with the time of the note itself."""
+    keyed = raw_notes.withColumn("notes", strip("notes"))
+    return latest_notes(keyed.filter(F.col("notes").isNotNull() & (F.col("notes") != "")))
+
+
 def notes_to_save(raw_notes: DataFrame, save_time: _dt.datetime) -> DataFrame:
     """Trimmed, non-blank notes, latest per (report, booking key), stamped with ``save_time``."""
     keyed = (raw_notes.withColumn("booking_id", booking_key("booking_id"))

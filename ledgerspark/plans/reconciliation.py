@@ -269,17 +269,22 @@ def booking_reconciliation(spark: SparkSession, base: str, out_dir: str | None =
 def three_way_reconciliation(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Match every booking across bookings, payments and ledger; write those that disagree as a report.
 
-    Repeated rows count once.  A transaction's ID and a ledger row's file and
-    sheet row name it, so only those and the amounts are compared; a booking
-    row has no such name and is compared whole.
+    Exactly repeated rows count once.  A hash of the whole row stands for the
+    columns that aren't summed, so that only a few travel.
     """
     t = Tables(spark, base)
-    payments = read_payments(t["txn_export"]).select(
-        "payment_or_refund_id", "booking_id", "subtotal_paid", "tax_paid").distinct()
-    ledger = matchable(with_mined_ids(t["ledger_export"])).select(
-        "export_file", "sheet_row", "booking_id", "amount", "open_balance").distinct()
+
+    def once(table: str, read, *columns: str) -> DataFrame:
+        raw = t[table]
+        whole = F.xxhash64(*raw.columns, *[F.col(c).isNull() for c in raw.columns])
+        keyed = read(raw.withColumn("whole_row", whole))
+        return keyed.select("booking_id", *columns, "whole_row").distinct()
+
+    bookings = once("booking_export", lambda raw: read_bookings(raw, ["whole_row"]), "total_paid")
+    payments = once("txn_export", lambda raw: read_payments(raw, ["whole_row"]), "subtotal_paid", "tax_paid")
+    ledger = once("ledger_export", lambda raw: matchable(with_mined_ids(raw)), "amount", "open_balance")
     out_dir = out_dir or new_run_dir(spark, "three_way_reconciliation")
-    result = materialize(rec.three_way(read_bookings(t["booking_export"].distinct()), payments, ledger))
+    result = materialize(rec.three_way(bookings, payments, ledger))
     writers.write_csv_report(result.filter(~F.col("agrees")), os.path.join(out_dir, "disagreements"))
     return result
 

@@ -9,6 +9,7 @@ are read by :func:`read_banner_csv`.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -145,8 +146,8 @@ def _snake(name: str) -> str:
 
 # ---------------------------------------------------------------- exports
 
-def read_bookings(raw: DataFrame) -> DataFrame:
-    """Bookings with normalised key and flags and null-on-bad money."""
+def read_bookings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Bookings with normalised key and flags and null-on-bad money; ``keep`` names further columns to carry."""
     require_columns(raw, schemas.REQUIRED["booking_export"], "booking_export")
     money = {c: money_or_null(c) for c in schemas.BOOKING_MONEY_COLUMNS}
     return raw.select(
@@ -156,7 +157,7 @@ def read_bookings(raw: DataFrame) -> DataFrame:
         F.col("contact"), F.col("item"), F.col("pax").cast("int").alias("pax"),
         *[money[c].alias(c) for c in ("total", "total_paid", "total_tax", "amount_due",
                                      "tax_paid", "subtotal_paid")],
-        F.col("created_at_date"), F.col("start_date"),
+        F.col("created_at_date"), F.col("start_date"), *keep,
     )
 
 
@@ -165,8 +166,8 @@ PAYMENT_MONEY = ("gross", "net", "processing_fee", "payment_gross", "payment_pro
                  "subtotal_paid", "tax_paid")
 
 
-def read_payments(raw: DataFrame) -> DataFrame:
-    """Payments and refunds with kind flags and null-on-bad money."""
+def read_payments(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Payments and refunds with kind flags and null-on-bad money; ``keep`` names further columns to carry."""
     require_columns(raw, schemas.REQUIRED["txn_export"], "txn_export")
     return raw.select(
         F.col("payment_or_refund_id"),
@@ -176,7 +177,7 @@ def read_payments(raw: DataFrame) -> DataFrame:
         is_cancelled("cancelled").alias("is_cancelled"),
         *[money_or_null(c).alias(c) for c in PAYMENT_MONEY],
         F.col("created_at"), F.col("created_at_date"),
-        F.col("payment_or_refund").alias("kind"),
+        F.col("payment_or_refund").alias("kind"), *keep,
     )
 
 
