@@ -20,6 +20,8 @@ from ..operators import journal as jr
 from ..operators import reports as rp
 from ..session import new_run_dir
 from ..sinks import writers
+from ..sources import schemas
+from ..sources.export_folder import read_export_folder
 from ..sources.readers import (Tables, read_active_mappings, read_fees, read_payouts, read_sales,
                                read_tours, read_active_accounts)
 
@@ -57,13 +59,13 @@ def _summary(i: SalesInputs) -> DataFrame:
 
 # ----------------------------------------------------------------- readers
 
+SALES_ROWS = ("payment_or_refund_id string, booking_id string, payment_or_refund string, item string, payment_type string, "
+              "affiliate string, created_at timestamp, created_at_date date, pax int, "
+              + ", ".join(f"{c} decimal(14,2)" for c in schemas.TXN_MONEY_COLUMNS))
+
+
 def read_sales_job(spark: SparkSession, base: str) -> DataFrame:
-    from ..sources import schemas
-    cols = ", ".join(["payment_or_refund_id string", "booking_id string", "payment_or_refund string",
-                      "item string", "payment_type string", "affiliate string", "created_at timestamp",
-                      "created_at_date date", "pax int"]
-                     + [f"{c} decimal(14,2)" for c in schemas.TXN_MONEY_COLUMNS])
-    return typed(SalesInputs(spark, base).sales, cols)
+    return typed(SalesInputs(spark, base).sales, SALES_ROWS)
 
 
 def read_payouts_job(spark: SparkSession, base: str) -> DataFrame:
@@ -368,12 +370,17 @@ def accounts_used(spark: SparkSession, base: str) -> DataFrame:
 def monthly_journals(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """One journal per calendar month of transaction dates, each built on its own rows."""
     i = SalesInputs(spark, base)
-    sales = i.sales.withColumn("month", F.trunc("created_at_date", "month"))
-    lines = jr.journal_lines(sales, i.schedule, i.mappings, ["month"])
     out_dir = out_dir or new_run_dir(spark, "monthly_journals")
+    return write_month_lines(i, i.sales, os.path.join(out_dir, "lines"))
+
+
+def write_month_lines(i: SalesInputs, sales: DataFrame, folder: str) -> DataFrame:
+    """Write the journal lines of every month of ``sales``, partitioned by month, and return the months' balances."""
+    sales = sales.withColumn("month", F.trunc("created_at_date", "month"))
+    lines = jr.journal_lines(sales, i.schedule, i.mappings, ["month"])
     rows = jr.export_rows(lines, DEFAULT_ENTRY_NUMBER, F.col("month"), ["month"])
-    rows.write.partitionBy("month").parquet(os.path.join(out_dir, "lines"))
-    saved = spark.read.parquet(os.path.join(out_dir, "lines"))
+    rows.write.partitionBy("month").parquet(folder)
+    saved = sales.sparkSession.read.schema(rows.schema).parquet(folder)
     bal = saved.groupBy("month").agg(
         F.coalesce(F.sum("debit"), F.lit(0)).cast("decimal(24,2)").alias("debits"),
         F.coalesce(F.sum("credit"), F.lit(0)).cast("decimal(24,2)").alias("credits"),
@@ -460,3 +467,12 @@ def tour_kpi_totals(spark: SparkSession, base: str) -> DataFrame:
     """The KPI report's totals row: tours, guests, revenue and refunds over the tour summary."""
     return typed(rp.tour_kpi_totals(_summary(SalesInputs(spark, base))),
                  "tours bigint, guests bigint, revenue decimal(24,2), refunds decimal(24,2)")
+
+
+def export_folder_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load a folder of CSV sales exports, whatever the order of their columns; report files that lack required ones."""
+    rows, rejected = read_export_folder(spark, folder, "txn_export")
+    out_dir = out_dir or new_run_dir(spark, "export_folder_load")
+    rejected.select("file", F.concat_ws(", ", "missing").alias("missing")).coalesce(1).write.options(
+        **writers.CSV_OPTIONS).csv(os.path.join(out_dir, "rejected"))
+    return typed(read_sales(rows), SALES_ROWS)
