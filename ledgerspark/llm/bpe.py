@@ -167,6 +167,11 @@ class WordEncoder:
         return [raw[a:b].decode("utf-8", "replace").encode() for a, b in zip(cuts, cuts[1:])]
 
 
+def id_width(vocabulary: str, end_id: int = 0) -> int:
+    """Bytes that hold every id: 2 or, if the vocabulary needs them, 4."""
+    return 2 if max(len(WordEncoder(vocabulary).pieces) - 1, end_id) < 1 << 16 else 4
+
+
 @functools.lru_cache(maxsize=1)
 def worker_encoder(vocabulary: str) -> WordEncoder:
     """One encoder for all tasks of a worker process, so that it keeps the words it has met."""

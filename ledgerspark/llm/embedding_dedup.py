@@ -16,14 +16,16 @@ task holds more than two blocks.  Within a group only the numbers of links and
 enough links to connect the vectors are reported, never all pairs; a pair
 found in several buckets counts in the first one it shares.
 
-Defined results: a vector that is null, zero, of another length than most, or
-that holds a null or non-finite component links with nothing and is kept; an
-empty table gives an empty result.
+Vectors of different lengths are never alike, so each length is a run of its own.
+
+Defined results: a vector that is null, zero, or that holds a null or non-finite
+component links with nothing and is kept; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,7 @@ LEAST_TABLES = 6
 PROBES = 2
 SAMPLED_PAIRS = 1000
 BLOCK_VECTORS = 4096
+LINKS = "a bigint, b bigint, links bigint"
 # Vectors that should share a bucket by chance, at most.
 BUCKET_VECTORS = 64
 
@@ -121,39 +124,39 @@ def link_block(vectors: np.ndarray, keys: np.ndarray, key: int, weights: np.ndar
     return counts, forest
 
 
-def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: str = "vec_id",
-                 vector_column: str = "embedding") -> DataFrame:
-    """One row per vector: ``n_links``, ``component_id`` and ``kept``.
+def _rows(column: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
+    """A column of lists of one length as a matrix."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy().reshape(-1, length)
 
-    ``n_links`` counts the other vectors with a cosine of at least
-    ``least_cosine``; ``component_id`` is the smallest ID reachable over such
-    links, and a vector is kept if that is its own.
+
+def _units(column: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
+    x = _rows(column, length).astype(np.float64)
+    x /= np.abs(x).max(axis=1, keepdims=True)  # no overflow in the norm
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _find_links(distinct: DataFrame, length: int, count: int, least_cosine: float) -> DataFrame:
+    """(a, b, links) of the vectors of one length: enough links to connect them, and how many each has in a group.
+
+    The vectors travel as they came, and small keys as 32-bit numbers.
     """
-    value = F.col("vector")
-    given = materialize(vectors.select(F.col(id_column).cast("bigint").alias("id"),
-                                       F.col(vector_column).cast("array<double>").alias("vector")))
-    usable = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
-        & F.exists(value, lambda x: x != 0)
-    sound = given.where(F.col("id").isNotNull() & F.coalesce(usable, F.lit(False)))
-    usual = sound.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    length = usual["length"] if usual else 0
-    distinct = materialize(sound.where(F.size("vector") == length).groupBy("vector").agg(
-        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")))
-    size = 2 * max(2, 1 << (max(1, length) - 1).bit_length())
-    hashes = max(1, math.ceil(math.log(max(1, distinct.count()) / BUCKET_VECTORS + 1, size)))
-    tables = tables_needed(hashes, max(1, length), least_cosine)
+    size = 2 * max(2, 1 << (length - 1).bit_length())
+    hashes = max(1, math.ceil(math.log(count / BUCKET_VECTORS + 1, size)))
+    tables = tables_needed(hashes, length, least_cosine)
+    short = size ** hashes * tables < 1 << 31
+    vector_type = distinct.schema["vector"].dataType.simpleString()
 
     def add_keys(batches):
         for batch in batches:
-            x = np.array(batch.column("vector").to_pylist(), np.float64).reshape(batch.num_rows, length)
-            x /= np.abs(x).max(axis=1, keepdims=True)  # no overflow in the norm
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
+            keys = bucket_keys(_units(batch.column("vector"), length), hashes, tables).astype(np.int32 if short else np.int64)
+            offsets = pa.array(np.arange(len(keys) + 1) * keys.shape[1], pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("first_id"), batch.column("copies"), pa.array(list(x), pa.list_(pa.float64())),
-                 pa.array(list(bucket_keys(x, hashes, tables)), pa.list_(pa.int64()))], ["first_id", "copies", "unit", "keys"])
+                [*(batch.column(c) for c in ("first_id", "copies", "vector")), pa.ListArray.from_arrays(offsets, keys.ravel())],
+                ["first_id", "copies", "vector", "keys"])
 
     hashed = materialize(distinct.mapInArrow(
-        add_keys, "first_id bigint, copies bigint, unit array<double>, keys array<bigint>"))
+        add_keys, f"first_id bigint, copies bigint, vector {vector_type}, keys array<{'int' if short else 'bigint'}>"))
     placed = hashed.select("*", F.explode(F.array_distinct("keys")).alias("key"))
     sizes = materialize(placed.groupBy("key").count().where("count > 1").select(
         F.col("key").alias("full_key"), F.ceil(F.col("count") / BLOCK_VECTORS).cast("int").alias("blocks")))
@@ -162,7 +165,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: str =
     # Every pair of blocks (low, high) is a group; a block takes part in all pairs that hold it.
     cells = shared.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cells = cells.select(
-        "first_id", "copies", "unit", "keys", "key", F.least("block", "other").alias("low"),
+        "first_id", "copies", "vector", "keys", "key", F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
         F.when(F.col("block") == F.col("other"), 2).when(F.col("block") < F.col("other"), 0).otherwise(1).alias("side"))
 
@@ -184,8 +187,8 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: str =
         for start, end in zip(starts, ends):
             part = table.slice(start, end - start)
             ids = part.column("first_id").to_numpy()
-            stacked = [np.array(part.column(c).to_pylist()) for c in ("unit", "keys")]
-            counts, forest = link_block(*stacked, part.column("key")[0].as_py(), part.column("copies").to_numpy(),
+            units, keys = _units(part.column("vector"), length), _rows(part.column("keys"), tables * (1 + min(PROBES, hashes)))
+            counts, forest = link_block(units, keys.astype(np.int64), part.column("key")[0].as_py(), part.column("copies").to_numpy(),
                                         part.column("side").to_numpy(), least_cosine)
             linked = np.flatnonzero((counts > 0) | (forest.parent != np.arange(len(ids))))
             out.append((ids[linked], ids[forest.roots(linked)], counts[linked]))
@@ -193,8 +196,29 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: str =
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*out)],
                                              ["a", "b", "links"])
 
-    found = materialize(cells.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high").mapInArrow(
-        link, "a bigint, b bigint, links bigint"))
+    return materialize(cells.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high").mapInArrow(
+        link, LINKS))
+
+
+def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: str = "vec_id",
+                 vector_column: str = "embedding") -> DataFrame:
+    """One row per vector: ``n_links``, ``component_id`` and ``kept``.
+
+    ``n_links`` counts the other vectors with a cosine of at least
+    ``least_cosine``; ``component_id`` is the smallest ID reachable over such
+    links, and a vector is kept if that is its own.
+    """
+    value = F.col("vector")
+    whole = vectors.schema[vector_column].dataType.simpleString() == "array<float>"
+    given = materialize(vectors.select(F.col(id_column).cast("bigint").alias("id"),
+                                       F.col(vector_column).cast("array<float>" if whole else "array<double>").alias("vector")))
+    usable = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
+        & F.exists(value, lambda x: x != 0)
+    sound = given.where(F.col("id").isNotNull() & F.coalesce(usable, F.lit(False)))
+    distinct = materialize(sound.groupBy("vector").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")))
+    lengths = distinct.groupBy(F.size("vector").alias("length")).count().collect()
+    found = [_find_links(distinct.where(F.size("vector") == r["length"]), r["length"], r["count"], least_cosine) for r in lengths]
+    found = reduce(DataFrame.unionByName, found, given.sparkSession.createDataFrame([], LINKS))
     groups = connected_components(found.select("a", "b"))
     counts = found.groupBy("a").agg(F.sum("links").alias("links"))
     classes = distinct.join(counts, F.col("first_id") == F.col("a"), "left").join(

@@ -20,8 +20,7 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every document's token ids to binary shards, then read each back by its key."""
-    docs = _documents(spark, base_dir)
-    read = token_shards.read_ids(token_shards.write_shards(docs), docs)
+    read = token_shards.read_all(token_shards.write_shards(_documents(spark, base_dir)))
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

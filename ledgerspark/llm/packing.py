@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from ..functions.planning import materialize
-from .bpe import TEXT_BYTES, default_vocabulary, read_vocabulary, worker_encoder
+from .bpe import TEXT_BYTES, default_vocabulary, id_width, read_vocabulary, worker_encoder
 from .utf8 import slices
 
 SEQUENCE = 1024
@@ -108,16 +108,16 @@ def _powers_of_two(pieces: list[tuple[int, int, int]]) -> list[list[tuple[int, i
     return out
 
 
-def _encoded(docs: DataFrame, vocabulary_path: str | None, end_id: int, id_column: str, text_column: str) -> DataFrame:
-    """(place, key, ids) of every document, written once; ids are little-endian unsigned 32-bit integers."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path or default_vocabulary()))
+def _encoded(docs: DataFrame, vocabulary: str, width: int, end_id: int, id_column: str, text_column: str) -> DataFrame:
+    """(place, key, ids) of every document, written once; ids take ``width`` bytes each, little-endian."""
+    vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
         encoder = worker_encoder(vocabulary.value)
         for batch in batches:
             for part in slices(batch, "text", TEXT_BYTES):
                 ids, bounds = encoder.encode(part.column("text"))
-                ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
+                ids = np.insert(ids, bounds[1:], end_id).astype(f"<u{width}")
                 bounds = bounds + np.arange(len(bounds))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), pa.array([ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())],
@@ -128,20 +128,23 @@ def _encoded(docs: DataFrame, vocabulary_path: str | None, end_id: int, id_colum
     return materialize(encoded.select(F.monotonically_increasing_id().alias("place"), "*"))
 
 
-def _pack_group(group: int, documents, length: int):
+def _pack_group(group: int, documents, length: int, width: int):
     """Every piece of a group's documents (group, key, ids), as a row of the result."""
+    def cut(ids: bytes, start: int, size: int) -> bytes:
+        return np.frombuffer(ids, f"<u{width}", size, start * width).astype("<u4").tobytes()
+
     numbers, rests = count(group << 40), []
     for _, key, ids in documents:
-        tokens = len(ids) // 4
+        tokens = len(ids) // width
         full = tokens - tokens % length
         for start in range(0, full, length):
-            yield key, start, length, zlib.crc32(part := ids[4 * start:4 * (start + length)]), tokens, next(numbers), 0, part
-        rests.append((key, full, tokens, ids[4 * full:]))
+            yield key, start, length, zlib.crc32(part := cut(ids, start, length)), tokens, next(numbers), 0, part
+        rests.append((key, full, tokens, ids[width * full:]))
     for sequence in pack([tokens - full for _, full, tokens, _ in rests], length):
         number, offset = next(numbers), 0
         for item, start, size in sequence:
             key, before, tokens, ids = rests[item]
-            part = ids[4 * start:4 * (start + size)]
+            part = cut(ids, start, size)
             yield key, before + start, size, zlib.crc32(part), tokens, number, offset, part
             offset += size
 
@@ -157,7 +160,9 @@ def pack_documents(docs: DataFrame, vocabulary_path: str | None = None, length:
     and ``offset``, where the piece stands.  With ``with_ids``, also the
     piece's ``ids`` as little-endian unsigned 32-bit integers.
     """
-    encoded = _encoded(docs, vocabulary_path, end_id, id_column, text_column)
+    vocabulary = read_vocabulary(vocabulary_path or default_vocabulary())
+    width = id_width(vocabulary, end_id)
+    encoded = _encoded(docs, vocabulary, width, end_id, id_column, text_column)
     groups = max(1, -(-encoded.count() // group_documents))
     key_type = encoded.schema["key"].dataType.simpleString()
     schema = (f"key {key_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
@@ -168,7 +173,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str | None = None, length:
     def run(batches):
         rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "key", "ids"))))
         pieces = (piece for group, members in groupby(rows, key=itemgetter(0))
-                  for piece in _pack_group(group, members, length))
+                  for piece in _pack_group(group, members, length, width))
         while some := list(islice(pieces, PIECES_AT_ONCE)):
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*some))[:len(names)], types)], names)
 

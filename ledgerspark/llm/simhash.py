@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.planning import materialize
+from ..functions.planning import broadcast_small, materialize
 from .components import Forest, connected_components
 from .utf8 import slices
 
@@ -62,16 +62,17 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
-    """(id, fingerprint) of every document."""
+    """(id, text_key, fingerprint) of every document; ``text_key`` is a hash of the whole text."""
     def run(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 marks = [fingerprint(t, shingle_words) for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(marks, pa.int64())],
-                                                 ["id", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("text_key"), pa.array(marks, pa.int64())],
+                                                 ["id", "text_key", "fingerprint"])
 
-    chosen = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    return chosen.mapInArrow(run, "id bigint, fingerprint bigint")
+    chosen = docs.select(F.col(id_column).cast("bigint").alias("id"), F.xxhash64(text_column).alias("text_key"),
+                         F.col(text_column).alias("text"))
+    return chosen.mapInArrow(run, "id bigint, text_key bigint, fingerprint bigint")
 
 
 def _block_masks(max_bits: int) -> list[int]:
@@ -136,6 +137,16 @@ def near_links(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a bigint, b bigint")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, id_column: str, text_column: str) -> DataFrame:
+    """(id, text_key, fingerprint, component_id) of every document."""
+    marked = materialize(fingerprints(docs, shingle_words, id_column, text_column))
+    distinct = materialize(marked.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("first_id")))
+    groups = connected_components(near_links(distinct, max_bits))
+    named = distinct.join(groups, F.col("first_id") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("component", "first_id").alias("component_id"))
+    return marked.join(named, "fingerprint", "left")
+
+
 def near_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """One row per document: ``fingerprint`` (16 hexadecimal digits) and ``component_id``.
@@ -143,12 +154,7 @@ def near_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_c
     ``component_id`` is the smallest ID that can be reached over links, the
     document's own included.
     """
-    marked = materialize(fingerprints(docs, shingle_words, id_column, text_column))
-    distinct = materialize(marked.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    groups = connected_components(near_links(distinct, max_bits))
-    named = distinct.join(groups, F.col("first_id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "first_id").alias("component_id"))
-    return marked.join(named, "fingerprint", "left").select(
+    return _grouped(docs, shingle_words, max_bits, id_column, text_column).select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id")
 
@@ -157,10 +163,19 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
                      text_column: str = "text") -> DataFrame:
     """The documents with one left of each group, that with the smallest ID, in the columns of ``docs``.
 
-    Rows that repeat an ID and its text leave one row.  Rows without an ID are
-    never dropped for being near another one.
+    Of different texts under one ID, only those near a smaller ID go.  Rows that
+    repeat an ID and its text leave one row.  Rows without an ID are never
+    dropped for being near another one.
     """
-    groups = near_groups(docs, shingle_words, max_bits, id_column, text_column)
-    dropped = groups.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("dropped_id"))
-    kept = docs.join(dropped, F.col(id_column) == F.col("dropped_id"), "left_anti")
-    return kept.dropDuplicates([id_column, text_column])
+    texts = _grouped(docs, shingle_words, max_bits, id_column, text_column).groupBy("id", "text_key").agg(
+        F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias("copies"))
+    near = F.coalesce(F.col("id") != F.col("component_id"), F.lit(False))
+    marked = materialize(texts.where(near | (F.col("copies") > 1)).select("id", "text_key", near.alias("near")))
+
+    def among(df: DataFrame, texts: DataFrame, how: str) -> DataFrame:
+        same = df[id_column].eqNullSafe(texts["id"]) & (F.xxhash64(df[text_column]) == texts["text_key"])
+        return df.join(broadcast_small(texts), same, how)
+
+    # Only the few texts that repeat under their ID are compared whole.
+    several = among(docs, marked.where("not near"), "left_semi").dropDuplicates([id_column, text_column])
+    return among(docs, marked, "left_anti").unionByName(several)

@@ -14,7 +14,8 @@ foreign key is recognised but for one in four billion.
 
 Defined results: a null text is an empty text, which has the end id alone;
 documents with a null key are stored first but can't be looked up; of
-documents that share a key, the first stored one is found.
+documents that share a key, the first stored one is found.  Reading all
+documents returns these too.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ..functions.planning import broadcast_small, materialize
 from ..session import shared_dir
-from .bpe import WordEncoder, default_vocabulary, read_vocabulary, worker_encoder
+from .bpe import default_vocabulary, id_width, read_vocabulary, worker_encoder
 from .utf8 import slices
 
 BUCKET_KEYS = 50_000
@@ -60,8 +61,7 @@ def write_shards(docs: DataFrame, vocabulary_path: str | None = None, end_id: in
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_path or default_vocabulary()))
     folder = f"{shared_dir(spark)}/token-shards/{uuid.uuid4().hex}"
-    vocabulary_size = len(WordEncoder(vocabulary.value).pieces)
-    width = 2 if max(vocabulary_size - 1, end_id) < 1 << 16 else 4
+    width = id_width(vocabulary.value, end_id)
 
     def run(batches):
         encoder, place, name = worker_encoder(vocabulary.value), 0, f"{uuid.uuid4().hex}.ids"
@@ -190,9 +190,27 @@ def read_ids(shards: TokenShards, keys: DataFrame, id_column: str = "doc_id") ->
     """Look keys up and read their ids from the shards.
 
     Columns: the key, ``start`` (ids of all documents before it), ``n_tokens``
-    and ``ids``, little-endian unsigned 32-bit integers.  The places found are
-    dealt out by shard and read in order, so that a shard is read from front to
-    back by one task.
+    and ``ids``, little-endian unsigned 32-bit integers.
+    """
+    return read_places(shards, locate(shards, keys, id_column), id_column)
+
+
+def read_all(shards: TokenShards, id_column: str = "doc_id") -> DataFrame:
+    """Every stored document, in the columns of ``read_ids``.
+
+    Documents are looked up by key; those that a key doesn't lead to, having
+    none or sharing it, are read from their listed places.
+    """
+    found = materialize(locate(shards, shards.documents.withColumnRenamed("key", id_column), id_column))
+    other = shards.documents.join(found.select("start"), "start", "left_anti")
+    return read_places(shards, found.unionByName(other.select(*found.columns)), id_column)
+
+
+def read_places(shards: TokenShards, found: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """Read the ids at known places.
+
+    The places are dealt out by shard and read in order, so that a shard is
+    read from front to back by one task.
     """
     folder, width = shards.folder, shards.width
 
@@ -216,7 +234,6 @@ def read_ids(shards: TokenShards, keys: DataFrame, id_column: str = "doc_id") ->
                         ["key", "start", "n_tokens", "ids"])
                     start, ids, held = row + 1, [], 0
 
-    found = locate(shards, keys, id_column)
     schema = f"key {found.schema['key'].dataType.simpleString()}, start bigint, n_tokens bigint, ids binary"
     return found.repartition("shard").sortWithinPartitions("shard", "place").mapInArrow(
         run, schema).withColumnRenamed("key", id_column)

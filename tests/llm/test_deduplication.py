@@ -104,6 +104,23 @@ def test_repeated_passages(docs, rows):
         assert r.n_spans == sum(g and not (p and gone[p - 1]) for p, g in enumerate(gone))
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [0.0, 1.0, 0.0]), (5, [0.0, 1.0, 0.1]), (6, [2.0]), (7, [3.0])]
+    for kind in ("float", "double"):
+        table = spark.createDataFrame(rows, f"vec_id bigint, embedding array<{kind}>")
+        found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_vectors(table).collect()}
+        assert found == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (1, 6), 7: (1, 6)}
+
+
+def test_a_clean_text_stays_when_its_id_is_that_of_a_near_copy(spark):
+    words = [f"w{i}" for i in range(400)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:-1])), (2, "something else that nobody wrote"), (3, "alone"), (3, "alone"),
+            (None, "alone"), (None, "alone")]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id bigint, text string, near int")
+    kept = sorted((r.doc_id or 0, r.text[:9]) for r in simhash.drop_near_copies(docs).collect())
+    assert kept == [(0, "alone"), (1, "w0 w1 w2 "), (2, "something"), (3, "alone")]
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(60, 12))

@@ -45,6 +45,15 @@ def test_shards_give_back_every_document(spark, texts, expected):
     assert token_shards.read_ids(empty, texts).count() == 0
 
 
+def test_shards_give_back_documents_that_share_or_lack_a_key(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "c"), (1, "d"), (1, "e f g"), (2, None)], "doc_id bigint, text string")
+    shards = token_shards.write_shards(docs)
+    rows = token_shards.read_all(shards).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in rows) == [(0, 2), (0, 3), (1, 2), (1, 4), (2, 1)]
+    assert sum(r.n_tokens for r in rows) == max(r.start + r.n_tokens for r in rows) and len({r.start for r in rows}) == 5
+    assert token_shards.read_ids(shards, docs).count() == 2
+
+
 def test_perfect_hash_has_no_gap():
     h1, h2 = np.random.default_rng(0).integers(-2 ** 63, 2 ** 63 - 1, (2, 5000))
     levels = token_shards.perfect_hash(h1, h2)
