@@ -37,9 +37,9 @@ from .utf8 import flat, slices
 TABLE_WORDS = 1 << 18
 LONGEST_TABLE_WORD = 64
 # Words that a worker process remembers, with their ids, from one piece of text to the next.
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 18
 # Bytes of text that are split and encoded together.  Every word of it takes several times its own bytes.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 # Distinct words that are encoded as one text.
 WORDS_TOGETHER = 2000
 
