@@ -258,6 +258,8 @@ def round_trip(docs: DataFrame, vocabulary_path: str | None = None, id_column: s
                     columns += [pa.array([r.astype(np.int64) for r in runs], pa.list_(pa.int64())),
                                 pa.array([d.decode() for d in decoded], pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in schema.split(", ")])
+            # A worker process lives on after its task; what Arrow has set aside would be missing elsewhere.
+            pa.default_memory_pool().release_unused()
 
     chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return chosen.mapInArrow(run, schema).withColumnRenamed("id", id_column)
