@@ -153,7 +153,44 @@ def accounts_refresh(spark: SparkSession, base: str, table_dir: str | None = Non
     return spark.read.parquet(path)
 
 
-def catalog_update(spark: SparkSession, tours: DataFrame, fees: DataFrame, tour_fees: DataFrame,
+def catalog_edits(t: Tables) -> DataFrame:
+    """What staff typed into the catalogue's editor, tours and fees alike, in the order of the edit IDs."""
+    tours = t["tour_edits"].select(F.lit("tour").alias("entity"), F.col("action").alias("op"), F.col("tour_id").alias("id"), "name",
+                                   "adult_price", "senior_price", "youth_price", "child_price", F.col("edit_id").alias("seq"))
+    fees = t["fee_edits"].select(F.lit("fee").alias("entity"), F.col("action").alias("op"), F.col("fee_id").alias("id"), "name",
+                                 "per_person_amount", F.col("edit_id").alias("seq"))
+    return typed(tours.unionByName(fees, allowMissingColumns=True), mt.CHANGE_DDL)
+
+
+def edited_matrix(t: Tables) -> DataFrame:
+    """The stored tour-fee pairs with the last edit of each box applied; edits of unknown tours or fees are left out."""
+    edits = (t["tour_fee_edits"].join(t["tours"].select(F.col("id").alias("tour_id")), "tour_id", "left_semi")
+             .join(t["fees"].select(F.col("id").alias("fee_id")), "fee_id", "left_semi")
+             .groupBy("tour_id", "fee_id").agg(F.max_by("assigned", "edit_id").alias("edited")))
+    stored = t["tour_fees"].select("tour_id", "fee_id").distinct().withColumn("stored", F.lit(True))
+    both = stored.join(edits, ["tour_id", "fee_id"], "full")
+    return both.select("tour_id", "fee_id", F.coalesce("edited", "stored").alias("assigned"))
+
+
+def apply_catalog_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Which catalogue edits apply and which are rejected."""
+    t = Tables(spark, base)
+    return mt.apply_catalog_changes(t["tours"], t["fees"], catalog_edits(t))[2]
+
+
+def diff_fee_assignments(spark: SparkSession, base: str) -> DataFrame:
+    """The tour-fee pairs that the edited matrix adds and removes."""
+    t = Tables(spark, base)
+    return mt.diff_fee_assignments(edited_matrix(t), t["tour_fees"])[0]
+
+
+def catalog_update(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+    """Apply all catalogue edits and write the next versions of tours, fees and their pairs."""
+    t = Tables(spark, base)
+    return update_catalog(spark, t["tours"], t["fees"], t["tour_fees"], catalog_edits(t), edited_matrix(t), table_dir)
+
+
+def update_catalog(spark: SparkSession, tours: DataFrame, fees: DataFrame, tour_fees: DataFrame,
                    changes: DataFrame, edited_matrix: DataFrame, table_dir: str | None = None) -> DataFrame:
     """Apply tour and fee changes, then replace the bridge from the edited matrix.
 

@@ -148,3 +148,27 @@ def test_accounts_refresh_over_landed_lists(spark, request, folder):
         assert row.active is (wanted is not None and wanted.get("Active") is not False)
         assert wanted is None or row.name == wanted["Name"]
         assert (row.category is not None) == row.active
+
+
+def test_catalogue_edits_of_the_tables(spark, tables_dir, odd_dir):
+    from ledgerspark.plans import maintenance as jobs
+    from ledgerspark.sources.readers import Tables
+    for base in (tables_dir, odd_dir):
+        t = Tables(spark, base)
+        statuses = jobs.apply_catalog_changes(spark, base).collect()
+        edits = {r.edit_id: r for name in ("tour_edits", "fee_edits") for r in t[name].collect()}
+        assert sorted(r.seq for r in statuses) == sorted(edits)
+        for r in statuses:
+            edit = edits[r.seq].asDict()
+            amounts = [v for k, v in edit.items() if "price" in k or "amount" in k]
+            wrong = edit["action"] != "delete" and not (edit["name"] or "").strip() or any(v is not None and v < 0 for v in amounts)
+            assert r.status == "rejected" or not wrong
+        boxes = {(r.tour_id, r.fee_id) for r in t["tour_fees"].collect()}
+        stored, tours, fees = set(boxes), {r.id for r in t["tours"].collect()}, {r.id for r in t["fees"].collect()}
+        for r in sorted(t["tour_fee_edits"].collect(), key=lambda r: r.edit_id):
+            if r.tour_id in tours and r.fee_id in fees:
+                (boxes.add if r.assigned else boxes.discard)((r.tour_id, r.fee_id))
+        changes = {tuple(r) for r in jobs.diff_fee_assignments(spark, base).collect()}
+        assert changes == {(*p, "added") for p in boxes - stored} | {(*p, "removed") for p in stored - boxes}
+        report = jobs.catalog_update(spark, base)
+        assert report.count() == len(statuses) + len(changes)
