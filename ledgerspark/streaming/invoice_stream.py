@@ -11,6 +11,10 @@ outputs (summaries, requests, errors) under a fresh attempt folder, then a
 commit marker naming that attempt.  A batch replayed after a crash sees its
 marker and writes nothing; an attempt that crashed before its marker is simply
 never read.  :func:`read_committed` reads the committed attempts only.
+
+:func:`follow_deliveries` keeps keyed state instead: the first delivery of each
+event.  The state lives in the stream's checkpoint, and :func:`first_deliveries`
+reads it as a table, so neither old versions nor old batches pile up.
 """
 
 from __future__ import annotations
@@ -21,11 +25,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.planning import typed
 from ..operators import invoices as inv
 from ..sinks import writers
 from ..sources import schemas
 
-OUTPUTS = ("summary", "requests", "errors")
+COMMITS = "batch_id bigint, attempt string"
+# Format and schema of each output that a batch writes.
+OUTPUTS = {"summary": ("parquet", inv.INVOICE_BATCH), "requests": ("text", "value string"),
+           "errors": ("json", "event_id string, received_at timestamp, error string")}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -34,26 +42,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def _committed(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> dict[int, str]:
-    """batch id -> committed attempt folder name, of all batches or of one."""
-    fs, p = _fs(spark, os.path.join(out_dir, "_commits", "*" if batch_id is None else f"{batch_id}-*"))
-    done: dict[int, str] = {}
-    for status in fs.globStatus(p) or []:
-        name = status.getPath().getName()
-        if "-" not in name:
-            continue
-        batch, attempt = name.split("-", 1)
-        marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if batch.isdigit() and fs.exists(marker):
-            done.setdefault(int(batch), attempt)
-            done[int(batch)] = min(done[int(batch)], attempt)
-    return done
+def _is_committed(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
+    fs, p = _fs(spark, os.path.join(out_dir, "_commits", f"{batch_id}-*", "_SUCCESS"))
+    return bool(fs.globStatus(p))
 
 
 def process_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, out_dir: str) -> None:
     """Write one micro-batch's invoices, unless that batch is already committed."""
     spark = batch.sparkSession
-    if _committed(spark, out_dir, batch_id):
+    if _is_committed(spark, out_dir, batch_id):
         return
     attempt = uuid.uuid4().hex
     enriched = inv.enrich_events(batch).persist()
@@ -70,48 +67,12 @@ def process_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, out_dir:
 
 
 def _commit(spark: SparkSession, out_dir: str, batch_id: int, attempt: str) -> None:
-    spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.text(
+    spark.createDataFrame([(batch_id, attempt)], COMMITS).coalesce(1).write.parquet(
         os.path.join(out_dir, "_commits", f"{batch_id}-{attempt}"))
 
 
-def keep_versions(batch: DataFrame, batch_id: int, catalog: DataFrame, out_dir: str) -> None:
-    """Write one micro-batch's events with their invoices and requests, for :func:`current_invoices`.
-
-    Versions are only added, never merged in place, so neither the order nor
-    the size of the batches changes what is current in the end.
-    """
-    spark = batch.sparkSession
-    if _committed(spark, out_dir, batch_id):
-        return
-    attempt = uuid.uuid4().hex
-    enriched = inv.enrich_events(batch).persist()
-    try:
-        requests = inv.invoice_requests(enriched, inv.catalog_matches(enriched, catalog))
-        for kind, rows in (("versions", inv.invoice_versions(enriched)),
-                           ("requests", requests.select("event_id", "received_at", "request"))):
-            rows.write.parquet(os.path.join(out_dir, kind, f"batch_id={batch_id}", f"attempt={attempt}"))
-    finally:
-        enriched.unpersist()
-    _commit(spark, out_dir, batch_id, attempt)
-
-
-def read_versions(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The event versions and the requests of every committed batch."""
-    committed = sorted(_committed(spark, out_dir).items())
-    frames = []
-    for kind, schema in (("versions", inv.INVOICE_VERSIONS), ("requests", inv.VERSION_REQUESTS)):
-        paths = [os.path.join(out_dir, kind, f"batch_id={b}", f"attempt={a}") for b, a in committed]
-        frames.append(spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema))
-    return frames[0], frames[1]
-
-
-def run_invoice_stream(spark: SparkSession, events_path: str, catalog: DataFrame, out_dir: str,
-                       checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                       available_now: bool = True, process=process_batch):
-    """Start (or resume) the stream; with ``available_now`` it stops when caught up.
-
-    ``process`` writes a micro-batch: :func:`process_batch` or :func:`keep_versions`.
-    """
+def read_events(spark: SparkSession, events_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed booking events as a stream, from a folder or from a single file."""
     reader = spark.readStream.schema(schemas.BOOKING_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -120,26 +81,55 @@ def run_invoice_stream(spark: SparkSession, events_path: str, catalog: DataFrame
         # A single landed file: watch its folder, restricted to that file name.
         reader = reader.option("pathGlobFilter", p.getName())
         events_path = p.getParent().toString()
-    stream = reader.parquet(events_path)
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, batch_id: process(df, batch_id, catalog, out_dir)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return reader.parquet(events_path)
+
+
+def _start(writer, checkpoint_dir: str, available_now: bool):
+    writer = writer.option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
+
+
+def run_invoice_stream(spark: SparkSession, events_path: str, catalog: DataFrame, out_dir: str,
+                       checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                       available_now: bool = True):
+    """Start (or resume) the stream; with ``available_now`` it stops when caught up."""
+    events = read_events(spark, events_path, max_files_per_trigger)
+    return _start(events.writeStream.foreachBatch(
+        lambda df, batch_id: process_batch(df, batch_id, catalog, out_dir)), checkpoint_dir, available_now)
 
 
 def read_committed(spark: SparkSession, out_dir: str, kind: str = "summary") -> DataFrame:
-    """The committed output of every batch so far."""
-    committed = _committed(spark, out_dir)
-    paths = [os.path.join(out_dir, kind, f"batch_id={b}", f"attempt={a}") for b, a in sorted(committed.items())]
-    if kind == "summary":
-        schema = inv.INVOICE_BATCH
-        if not paths:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(*paths)
-    if kind == "requests":
-        if not paths:
-            return spark.createDataFrame([], "value string")
-        return spark.read.text(paths)
-    if not paths:
-        return spark.createDataFrame([], "event_id string, received_at timestamp, error string")
-    return spark.read.schema("event_id string, received_at timestamp, error string").json(paths)
+    """One output of every committed batch so far."""
+    file_format, schema = OUTPUTS[kind]
+    fs, p = _fs(spark, os.path.join(out_dir, "_commits", "*", "_SUCCESS"))
+    if not fs.globStatus(p):
+        return spark.createDataFrame([], schema)
+    # A batch that two runs committed at the same moment counts once.
+    commits = spark.read.schema(COMMITS).parquet(os.path.join(out_dir, "_commits", "*")).groupBy("batch_id").agg(
+        F.min("attempt").alias("attempt"))
+    rows = spark.read.schema(f"{schema}, {COMMITS}").format(file_format).load(os.path.join(out_dir, kind))
+    return rows.join(commits, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+
+
+def follow_deliveries(spark: SparkSession, events_path: str, checkpoint_dir: str,
+                      max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start (or resume) the stream that keeps the first delivery of every event, with its invoice, as keyed state.
+
+    The first delivery is the least row by reception time.  A minimum depends
+    neither on the order nor on the size of the batches, and a redelivery
+    leaves it as it is.  The stream writes no files besides its checkpoint.
+    """
+    versions = inv.invoice_versions(inv.enrich_events(read_events(spark, events_path, max_files_per_trigger)))
+    return _start(inv.first_deliveries(versions).writeStream.outputMode("update").format("noop"),
+                  checkpoint_dir, available_now)
+
+
+def first_deliveries(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """The state of :func:`follow_deliveries` after its last finished batch: one row per event."""
+    fs, p = _fs(spark, os.path.join(checkpoint_dir, "commits", "[0-9]*"))
+    if not fs.globStatus(p):
+        return spark.createDataFrame([], inv.INVOICE_VERSIONS)
+    state = spark.read.format("statestore").load(checkpoint_dir)
+    first = state.schema["value"].dataType.names[0]
+    return typed(state.select("key.event_id", F.col("value")[first].alias("first")).select("event_id", "first.*"),
+                 inv.INVOICE_VERSIONS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 from decimal import Decimal
 
@@ -110,3 +111,52 @@ def test_replayed_batch_writes_nothing(spark, tables_dir):
     stream.process_batch(events, 0, catalog, work)
     stream.process_batch(events, 0, catalog, work)
     assert stream.read_committed(spark, work).count() == events.count()
+
+
+def test_names_find_the_same_items_as_by_comparing_all(spark):
+    """Made-up names over few letters, so that short, empty and repeated names and ties are frequent."""
+    draw = random.Random(5)
+    def names(count):
+        return ["".join(draw.choices("aAb- ", k=draw.choice((0, 1, 2, 3, 5, 6, 9, 14)))) for _ in range(count)]
+
+    def plain(text):
+        return "".join(c for c in text.lower() if c in "ab")
+
+    wanted = sorted(set(names(150)))
+    for drop_blank in (True, False):
+        items = [(f"I{i % 37}", n, i // 2) for i, n in enumerate(names(30)) if n and (plain(n) or not drop_blank)]
+        catalog = spark.createDataFrame([*items, ("", "ab", 0), (None, "ab", 0), ("I", None, 0)],
+                                        "item_id string, name string, position int")
+        got = {r.name: r.item_id for r in inv.match_names(
+            spark.createDataFrame([(n,) for n in [*wanted, "xyz"]], "name string"), catalog).collect()}
+        for name in wanted:
+            hits = [(at, item) for item, n, at in items if plain(n) in plain(name) or plain(name) in plain(n)]
+            assert got[name] == (min(hits)[1] if hits else inv.PLACEHOLDER_ITEM), name
+        assert drop_blank is False or got["xyz"] == inv.PLACEHOLDER_ITEM
+    none = inv.match_names(spark.createDataFrame([("ab",)], "name string"), catalog.limit(0)).first()
+    assert none.item_id == inv.PLACEHOLDER_ITEM
+
+
+def test_current_invoices_do_not_depend_on_batches(spark, tables_dir):
+    """Events in three batches, latest first, with redeliveries, a restart and a repeated start."""
+    work = tempfile.mkdtemp(prefix="current-invoices-")
+    src, state = os.path.join(work, "events"), os.path.join(work, "state")
+    events = spark.read.parquet(os.path.join(tables_dir, "booking_events.parquet"))
+    cut = events.selectExpr("percentile(unix_seconds(received_at), 0.5) AS at").first()["at"]
+    late = F.unix_seconds("received_at") > cut
+    again = events.withColumn("received_at", F.expr("received_at + interval 40 days"))
+
+    def current():
+        return {tuple(r) for r in inv.current_invoices(stream.first_deliveries(spark, state)).collect()}
+
+    assert current() == set()
+    want = {tuple(r) for r in inv.current_invoices(inv.first_deliveries(inv.invoice_versions(
+        inv.enrich_events(events))).select("event_id", "first.*")).collect()}
+    again.filter(late).write.parquet(src)
+    stream.follow_deliveries(spark, src, state).awaitTermination()
+    assert 0 < len(current()) < len(want)
+    events.filter(late).write.mode("append").parquet(src)
+    events.filter(~late).write.mode("append").parquet(src)
+    for _ in range(2):
+        stream.follow_deliveries(spark, src, state, max_files_per_trigger=1).awaitTermination()
+        assert current() == want

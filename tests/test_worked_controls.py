@@ -94,5 +94,6 @@ def test_current_invoice_ignores_redeliveries_and_late_old_versions(spark):
     rows = [("e1", at(1), 7, at(1), "create"), ("e2", at(2), 7, at(5), "update"), ("e3", at(3), 7, at(4), "create"),
             ("e1", at(9), 7, at(8), "update"), ("e4", at(4), None, None, "error"), ("e5", at(5), 8, None, "error")]
     versions = spark.createDataFrame([(*r, f"FH-{r[0]}", None, None) for r in rows], inv.INVOICE_VERSIONS)
-    got = {(r.booking_pk, r.event_id, r.action, r.versions) for r in inv.current_invoices(versions).collect()}
+    first = inv.first_deliveries(versions).select("event_id", "first.*")
+    got = {(r.booking_pk, r.event_id, r.action, r.versions) for r in inv.current_invoices(first).collect()}
     assert got == {(7, "e2", "update", 3), (8, "e5", "error", 1)}
