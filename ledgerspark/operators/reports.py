@@ -141,15 +141,19 @@ def tour_kpi_totals(summary: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- rollups
 
+def _signed_amounts() -> tuple[Column, Column]:
+    """(what a transaction paid without its fees, its fees), both negative for refunds."""
+    paid, fee, payment = F.col("subtotal_paid"), F.col("fee"), F.col("payment_or_refund") == PAYMENT
+    return F.when(payment, paid - fee).otherwise(paid + fee), F.when(payment, fee).otherwise(-fee)
+
+
 def _kind_rollup(with_fees: DataFrame, extra: bool) -> DataFrame:
     kind = F.col("payment_or_refund")
-    sp, fee = F.col("subtotal_paid"), F.col("fee")
-    ex_fee = F.when(kind == PAYMENT, sp - fee).otherwise(sp + fee)
-    signed_fee = F.when(kind == PAYMENT, fee).otherwise(-fee)
+    ex_fee, signed_fee = _signed_amounts()
     rows = with_fees.filter(kind.isin(PAYMENT, REFUND))
     aggs = [F.sum(ex_fee).cast(FEE).alias("ex_fee"), F.sum(signed_fee).cast(FEE).alias("fees")]
     if extra:
-        aggs += [F.count(F.lit(1)).alias("rows"), F.sum(sp).cast(SUM).alias("subtotal_paid")]
+        aggs += [F.count(F.lit(1)).alias("rows"), F.sum("subtotal_paid").cast(SUM).alias("subtotal_paid")]
     by_item = rows.groupBy(kind.alias("kind"), "item").agg(*aggs)
 
     # Totals come from the per-item rows (one row per kind and item), so an
@@ -186,16 +190,24 @@ REVENUE_AUDIT = ("kind string, item string, rows bigint, subtotal_paid decimal(2
                  "ex_fee decimal(28,6), fees decimal(28,6), tie_out decimal(28,6)")
 
 
-def affiliate_filter_impact(unfiltered_audit: DataFrame, filtered_audit: DataFrame) -> DataFrame:
-    metrics = ("rows", "subtotal_paid", "ex_fee", "fees", "tie_out")
-
-    def grand(df, name):
-        g = df.filter(F.col("kind") == "Grand Total").select(
-            *[F.col(m).cast(FEE).alias(m) for m in metrics])
-        return g.unpivot([], list(metrics), "metric", name)
-
-    j = grand(unfiltered_audit, "unfiltered").join(grand(filtered_audit, "filtered"), "metric")
-    out = j.withColumn("difference", F.col("unfiltered") - F.col("filtered"))
+def affiliate_filter_impact(with_fees: DataFrame) -> DataFrame:
+    """Grand totals of the revenue audit with and without the affiliate filter, in one pass over the rows."""
+    ex_fee, fees = _signed_amounts()
+    kept = F.col("receivable_from_affiliate") + F.col("received_from_affiliate") <= 0
+    measures = {"rows": F.lit(1), "subtotal_paid": F.col("subtotal_paid"), "ex_fee": ex_fee, "fees": fees}
+
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0)).cast(FEE)
+
+    totals = with_fees.filter(F.col("payment_or_refund").isin(PAYMENT, REFUND)).agg(*[
+        F.struct(total(c).alias("unfiltered"), total(F.when(kept, c)).alias("filtered")).alias(m)
+        for m, c in measures.items()])
+    tie_out = F.struct(*[(F.col(f"ex_fee.{side}") + F.col(f"fees.{side}")).cast(FEE).alias(side)
+                         for side in ("unfiltered", "filtered")])
+    lines = F.array(*[F.struct(F.lit(m).alias("metric"), c["unfiltered"].alias("unfiltered"),
+                               c["filtered"].alias("filtered"))
+                      for m, c in [*((m, F.col(m)) for m in measures), ("tie_out", tie_out)]])
+    out = totals.select(F.inline(lines)).withColumn("difference", F.col("unfiltered") - F.col("filtered"))
     return typed(out, "metric string, unfiltered decimal(28,6), filtered decimal(28,6), "
                       "difference decimal(28,6)")
 

@@ -166,10 +166,7 @@ def revenue_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def affiliate_filter_impact(spark: SparkSession, base: str) -> DataFrame:
     i = SalesInputs(spark, base)
-    # Written once: both audits read it, and the transactions are scanned once.
-    with_fees = materialize(fee_ops.with_prorated_fees(i.sales, i.schedule))
-    filtered = rp.exclude_affiliate_collected(with_fees, "sum")
-    return rp.affiliate_filter_impact(rp.revenue_audit(with_fees), rp.revenue_audit(filtered))
+    return rp.affiliate_filter_impact(fee_ops.with_prorated_fees(i.sales, i.schedule))
 
 
 def affiliate_revenue(spark: SparkSession, base: str) -> DataFrame:
@@ -451,10 +448,6 @@ def sales_report_exports(spark: SparkSession, base: str, out_dir: str | None = N
     return writers.write_bundle(datasets, out_dir, fmt="csv")
 
 
-def read_accounts_dims(spark: SparkSession, base: str) -> DataFrame:
-    return read_active_accounts(Tables(spark, base)["gl_accounts"])
-
-
 def journal_full_fee(spark: SparkSession, base: str, entry_number: str = DEFAULT_ENTRY_NUMBER,
                      entry_date=DEFAULT_ENTRY_DATE) -> DataFrame:
     """The older journal variant: full fees on direct rows plus affiliate lines."""

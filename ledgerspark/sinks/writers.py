@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -32,30 +32,23 @@ def write_csv_report(df: DataFrame, path: str) -> str:
 def write_bundle(datasets: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write each dataset under ``out_dir/<name>`` and a manifest of row counts.
 
-    Counts are taken from the written files, so no dataset is computed twice.
+    Rows are counted while they are written: no dataset is computed or read
+    twice, and line breaks within texts don't matter.
     Returns the manifest DataFrame (dataset, rows).
     """
     spark = next(iter(datasets.values())).sparkSession
 
     def write(item):
         name, df = item
-        writer = df.write.format(fmt)
+        counted = Observation()
+        writer = df.observe(counted, F.count(F.lit(1)).alias("rows")).write.format(fmt)
         if fmt == "csv":
             writer = writer.options(**CSV_OPTIONS)
         writer.save(os.path.join(out_dir, name))
+        return name, counted.get["rows"]
 
-    run_concurrently(write, list(datasets.items()))
-    counts = None
-    for name, df in datasets.items():
-        path = os.path.join(out_dir, name)
-        reread = spark.read.format(fmt).schema(df.schema)
-        if fmt == "csv":
-            reread = reread.option("header", True)
-        c = reread.load(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("dataset"), "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    # All counts in one job over the written files; the manifest is a handful of rows.
-    counts.coalesce(1).write.option("header", True).csv(os.path.join(out_dir, "_manifest"))
+    manifest = spark.createDataFrame(run_concurrently(write, list(datasets.items())), "dataset string, rows bigint")
+    manifest.coalesce(1).write.option("header", True).csv(os.path.join(out_dir, "_manifest"))
     return spark.read.schema("dataset string, rows bigint").option("header", True).csv(
         os.path.join(out_dir, "_manifest"))
 
