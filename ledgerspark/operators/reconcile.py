@@ -140,9 +140,19 @@ def payments_by_kind(payments: DataFrame) -> DataFrame:
     ).withColumns({"is_payment": flag_in("kind", "payment"), "is_refund": flag_in("kind", "refund")})
 
 
+def _payment_measures(payments: DataFrame) -> DataFrame:
+    """Single payments in the columns of :func:`payments_by_kind`, for sums that don't need the kinds."""
+    one = F.lit(1).cast("bigint")
+    return payments.withColumns({
+        "payment_count": F.when(F.col("payment_gross").isNotNull(), one).otherwise(0),
+        "refund_count": F.when(F.col("refund_gross").isNotNull(), one).otherwise(0),
+        "rows": one, "first_date": F.col("created_at_date"), "last_date": F.col("created_at_date"),
+        "is_payment": flag_in("kind", "payment"), "is_refund": flag_in("kind", "refund")})
+
+
 def payments_by_booking(payments: DataFrame, by_kind: DataFrame | None = None) -> DataFrame:
     """Per booking: gross, net and fee overall and per kind, tax, counts, dates, activity."""
-    k = payments_by_kind(payments) if by_kind is None else by_kind
+    k = _payment_measures(payments) if by_kind is None else by_kind
     out = k.groupBy("booking_id").agg(
         zero_sum(F.col("gross")).alias("total_gross"),
         zero_sum(F.col("net")).alias("total_net"),

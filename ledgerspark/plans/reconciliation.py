@@ -183,12 +183,14 @@ def _read_once(i: ReconciliationInputs) -> dict[str, DataFrame]:
 
 def _reports(shared: dict[str, DataFrame]) -> dict[str, DataFrame]:
     bookings, ledger = shared["bookings"], shared["ledger"]
+    # Two reports read the ledger's sums by booking.
+    sums = materialize(rec.ledger_activity_by_booking(ledger))
+    net = sums.select("booking_id", "ledger_amount", "ledger_tax", "ledger_open_balance")
     return {
         "missing_bookings": rec.missing_bookings(bookings, ledger),
         "cancelled_but_open": rec.cancelled_but_open(bookings, ledger),
-        "amount_differences": rec.amount_differences(bookings, rec.ledger_net_by_booking(ledger)),
-        "payment_differences": rec.payment_differences(rec.payments_by_booking(None, shared["by_kind"]),
-                                                       rec.ledger_activity_by_booking(ledger)),
+        "amount_differences": rec.amount_differences(bookings, net),
+        "payment_differences": rec.payment_differences(rec.payments_by_booking(None, shared["by_kind"]), sums),
     }
 
 
