@@ -42,11 +42,6 @@ def contains_ci(c: Column | str, needle: str) -> Column:
     return F.coalesce(F.lower(_col(c)).contains(needle), F.lit(False))
 
 
-def alnum_lower(c: Column | str) -> Column:
-    """Lower-case and drop every character outside a-z and 0-9."""
-    return F.regexp_replace(F.lower(_col(c)), "[^a-z0-9]", "")
-
-
 def is_missing_item(c: Column | str) -> Column:
     """Sales rows without a usable item: null, or stripped '', '""' or 'nan'."""
     return _col(c).isNull() | strip(c).isin("", '""', "nan")

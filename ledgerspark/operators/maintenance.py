@@ -71,11 +71,6 @@ def classify_accounts(accounts: DataFrame) -> DataFrame:
     return typed(out, "account_id string, name string, category string")
 
 
-def account_ids_by_name(accounts: DataFrame) -> DataFrame:
-    """Name -> account ID; the last account of a name wins (greatest position)."""
-    return accounts.groupBy("name").agg(F.max_by("account_id", "position").alias("account_id"))
-
-
 def account_counts(accounts: DataFrame) -> DataFrame:
     cats = classify_accounts(accounts).groupBy(F.col("category").alias("value")).agg(
         F.count(F.lit(1)).alias("accounts")).select(F.lit("category").alias("grouping"), "value", "accounts")

@@ -13,7 +13,7 @@ from ..operators import journal as jr
 from ..operators import maintenance as mt
 from ..session import new_run_dir
 from ..sinks import writers
-from ..sources.readers import Tables, read_active_mappings, read_sales
+from ..sources.readers import Tables, read_sales
 from .sales import SalesInputs
 
 DEFAULT_RUN_TIME = _dt.datetime(2025, 12, 31, 23, 0, tzinfo=_dt.timezone.utc)
@@ -129,14 +129,6 @@ def update_journal_status(spark: SparkSession, base: str, updated_at: _dt.dateti
     return spark.read.schema(mt.REGISTER_DDL).parquet(path)
 
 
-def active_mappings(spark: SparkSession, base: str) -> DataFrame:
-    return read_active_mappings(Tables(spark, base)["account_mappings"])
-
-
-def fees_table(spark: SparkSession, base: str) -> DataFrame:
-    return typed(Tables(spark, base)["fees"], "id bigint, name string, per_person_amount decimal(14,2)")
-
-
 # ------------------------------------------------------------- whole jobs
 
 def accounts_refresh(spark: SparkSession, base: str, table_dir: str | None = None, scope=None) -> DataFrame:
