@@ -12,7 +12,9 @@ each text many times over, so the work goes in steps:
 3. The suffixes that start around those anchors are sorted, first among the
    texts of a task, then, with all that share an anchor, over the cluster.  A
    suffix equal to one of a smaller document in its first ``MATCH_BYTES``
-   bytes marks a passage.
+   bytes marks a passage.  Where the whole surroundings of two anchors are
+   equal, so are all suffixes in them: only those of the smaller document are
+   sorted.
 
 Suffixes are sorted deep and shallow: by multikey sorting, eight bytes at a
 time, to a depth of 16 bytes; the groups that are left have a long common
@@ -23,8 +25,8 @@ A passage that very many documents share is settled mostly inside the tasks:
 each one passes on a single copy of a string.
 
 The texts are written once to the shared folder in numbered parts.  What later
-steps find is written beside them by part and read by the tasks that read the
-part again, so the texts themselves are never shuffled.
+steps find is written beside them by block of a part and read by the tasks that
+read the block again, so the texts themselves are never shuffled.
 
 Defined results: a null text is an empty text; texts shorter than
 ``MATCH_BYTES`` lose nothing; rows with equal IDs count as one document, and
@@ -53,6 +55,8 @@ MATCH_BYTES = 50
 ANCHOR_BYTES = 16
 # A place is a part's number times this, plus a byte's position in the part.
 PART = 1 << 40
+# What is found in so many bytes of a part (as a power of two) lies in one folder.
+BLOCK_BITS = 26
 SLICE_BYTES = 4 << 20
 # Anchors are sought in pieces whose temporary arrays fit a processor's cache.
 PIECE_BYTES = 128 << 10
@@ -145,6 +149,73 @@ def _repeated(data: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> np.ndarr
     return ids > first[leader]
 
 
+def _equal_strings(data: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each string of eight bytes or more the index of a leader that equals it."""
+    if not len(first):
+        return np.zeros(0, np.int64)
+    words, final = _words(data), first + sizes - 8
+    depths = range(0, int(sizes.max()), 8)
+    mixed = sizes.astype(np.uint64)
+    for depth in depths:
+        mixed = (mixed ^ words[np.minimum(first + depth, final)]) * _ODD
+        mixed ^= mixed >> np.uint64(32)
+    order = np.argsort(mixed)
+    new = np.diff(mixed[order], prepend=~mixed[order[:1]]) != 0
+    member, lead = order[~new], order[new][np.cumsum(new) - 1][~new]
+    # Equal numbers only propose a leader; the bytes decide.
+    same = sizes[member] == sizes[lead]
+    for depth in depths:
+        same &= words[np.minimum(first[member] + depth, final[member])] == words[np.minimum(first[lead] + depth, final[lead])]
+    leader = np.arange(len(first))
+    leader[member[same]] = lead[same]
+    return leader
+
+
+def _repeated_runs(data: np.ndarray, first: np.ndarray, last: np.ndarray, key: np.ndarray, ids: np.ndarray):
+    """Which starts of runs have an equal in a document with a smaller ID, as stretches, and which have none here.
+
+    Returns first and last of both kinds of stretches, and the run of each of the second kind.
+    """
+    whole = np.zeros(len(first), bool)
+    meet = np.flatnonzero(_shared(key))
+    leader = _equal_strings(data, first[meet], last[meet] - first[meet] + MATCH_BYTES)
+    least = np.full(len(meet), _NULL_ID)
+    np.minimum.at(least, leader, ids[meet])
+    whole[meet] = ids[meet] > least[leader]
+    # What is left can only lose to another document under the same anchor.
+    meet = meet[~whole[meet]]
+    meet = meet[_several_ids(key[meet], ids[meet])]
+    starts, run = _spread(first[meet], last[meet])
+    run = meet[run]
+    gone = _repeated(data, starts, ids[run])
+    low, high = _stretches(starts[gone], run[gone])
+    low, high = np.concatenate([first[whole], low]), np.concatenate([last[whole], high])
+    order = np.argsort(low)
+    low, high = low[order], high[order]
+    cut = np.flatnonzero(low[1:] != high[:-1] + 1) + 1  # neighbours become one stretch
+    if len(low):
+        low, high = low[np.concatenate([[0], cut])], high[np.concatenate([cut - 1, [len(high) - 1]])]
+    alone = ~whole
+    alone[meet] = False
+    alone = np.flatnonzero(alone)
+    open_low, open_high = _stretches(starts[~gone], run[~gone])
+    owner = np.searchsorted(first, open_low, side="right") - 1
+    return low, high, np.concatenate([first[alone], open_low]), np.concatenate([last[alone], open_high]), np.concatenate([alone, owner])
+
+
+def _several_ids(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which keys occur with more than one ID."""
+    if not len(keys):
+        return np.zeros(0, bool)
+    order = np.argsort(keys)
+    new = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
+    begin = np.flatnonzero(new)
+    differ = np.minimum.reduceat(ids[order], begin) != np.maximum.reduceat(ids[order], begin)
+    out = np.zeros(len(keys), bool)
+    out[order] = differ[np.cumsum(new) - 1]
+    return out
+
+
 def _shared(keys: np.ndarray) -> np.ndarray:
     """Which keys occur more than once; only their strings can have an equal here."""
     _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
@@ -179,31 +250,36 @@ def _parts(batches):
 
 
 class _Beside:
-    """What an earlier step wrote for the part that is being read."""
+    """What an earlier step wrote for the bytes that are being read."""
 
     def __init__(self, folder: str, columns: list[str]):
         self.files, self.root = _open_folder(folder)
-        self.columns, self.part = columns, None
+        self.columns, self.held = columns, {}
+
+    def _block(self, block: int) -> list[np.ndarray]:
+        found = self.files.get_file_info(FileSelector(f"{self.root}/block={block}", allow_not_found=True))
+        tables = [pq.read_table(self.files.open_input_file(f.path), columns=self.columns)
+                  for f in found if f.path.endswith(".parquet")]
+        rows = [np.concatenate([np.zeros(0, np.int64), *(t.column(c).to_numpy() for t in tables)]) for c in self.columns]
+        order = np.argsort(rows[0])
+        return [c[order] for c in rows]
 
-    def of(self, part: int) -> list[np.ndarray]:
-        if part != self.part:
-            found = self.files.get_file_info(FileSelector(f"{self.root}/part={part}", allow_not_found=True))
-            tables = [pq.read_table(self.files.open_input_file(f.path), columns=self.columns)
-                      for f in found if f.path.endswith(".parquet")]
-            self.held = [np.concatenate([np.zeros(0, np.int64), *(t.column(c).to_numpy() for t in tables)])
-                         for c in self.columns]
-            self.part = part
-        return self.held
+    def of(self, base: int, size: int) -> list[np.ndarray]:
+        """The rows whose place is one of the ``size`` bytes from ``base`` on, by place."""
+        blocks = range(base >> BLOCK_BITS, (base + max(size, 1) - 1 >> BLOCK_BITS) + 1)
+        self.held = {b: self.held[b] if b in self.held else self._block(b) for b in blocks}
+        cuts = {b: np.searchsorted(rows[0], [base, base + size]) for b, rows in self.held.items()}
+        return [np.concatenate([rows[i][slice(*cuts[b])] for b, rows in self.held.items()]) for i in range(len(self.columns))]
 
 
 def _write_beside(rows: DataFrame, folder: str) -> None:
-    """Write rows by the part they belong to; the shuffle files behind them go as soon as they are written."""
+    """Write rows by the block they belong to; the shuffle files behind them go as soon as they are written."""
     spark, setting = rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(setting, "false")
     spark.conf.set(setting, "true")
     try:
-        rows.withColumn("part", F.floor(F.col("place") / PART).cast("int")).repartition("part").write.partitionBy(
-            "part").parquet(folder)
+        rows.withColumn("block", F.shiftright("place", BLOCK_BITS)).repartition("block").write.partitionBy(
+            "block").parquet(folder)
     finally:
         spark.conf.set(setting, before)
 
@@ -272,24 +348,20 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             data, offsets = flat(part.column("text"))
             ids = part.column("id").fill_null(_NULL_ID).to_numpy()
             first, last, anchor, key = anchor_runs(data, offsets)
-            often = np.isin(anchor + base, beside.of(base // PART)[0])
+            often = np.isin(anchor + base, beside.of(base, len(data))[0])
             first, last, key = first[often], last[often], key[often]
-            starts, run = _spread(first, last)
-            meet = np.flatnonzero(_shared(key)[run])
-            owner = np.searchsorted(offsets, starts[meet], side="right") - 1
-            gone = np.zeros(len(starts), bool)
-            gone[meet] = _repeated(data, starts[meet], ids[owner])
-            low, high = _stretches(starts[gone])
+            owner = np.searchsorted(offsets, first, side="right") - 1
             # What no text of this slice settles goes on to meet the others.
-            open_low, open_high = _stretches(starts[~gone], run[~gone])
-            owner = np.searchsorted(offsets, open_low, side="right") - 1
-            keys = key[np.searchsorted(first, open_low, side="right") - 1]
+            low, high, open_low, open_high, run = _repeated_runs(data, first, last, key, ids[owner])
+            owner, keys = owner[run], key[run]
             raw = data.tobytes()
             strings = [raw[a:b + MATCH_BYTES] for a, b in zip(open_low, open_high)]
             spread = ((low + base).view(np.uint64) * _ODD).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([spread, keys])), pa.array(np.concatenate([np.zeros(len(low), np.int64), ids[owner]])),
-                 pa.array(np.concatenate([low, open_low]) + base), pa.array(np.concatenate([high, open_high]) + base + MATCH_BYTES),
+                 pa.array(np.concatenate([low, open_low]) + base),
+                 # A string's length tells where it ends.
+                 pa.array(np.concatenate([high + base + MATCH_BYTES, np.zeros(len(open_low), np.int64)])),
                  pa.array([None] * len(low) + strings, pa.binary())], ["key", "id", "place", "until", "text"])
 
     def settle(batches):
@@ -311,14 +383,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         known = table.filter(table.column("text").is_null())
         open_ = table.filter(table.column("text").is_valid())
         open_ = open_.filter(pa.array(_shared(open_.column("key").to_numpy())))
-        strings = open_.column("text").combine_chunks().cast(pa.large_binary()) if len(open_) else pa.array([], pa.large_binary())
-        strings = strings.combine_chunks() if isinstance(strings, pa.ChunkedArray) else strings
-        lengths = np.array([len(s) for s in strings.to_pylist()], np.int64)
-        data = np.frombuffer(b"".join(strings.to_pylist()), np.uint8)
-        begin = np.cumsum(lengths) - lengths
-        starts, owner = _spread(begin, begin + lengths - MATCH_BYTES)
-        gone = _repeated(data, starts, open_.column("id").to_numpy()[owner])
-        low, high = _stretches(starts[gone], owner[gone])
+        data, begin = flat(open_.column("text"), pa.large_binary())
+        begin, end = begin[:-1], begin[1:]
+        low, high, *_ = _repeated_runs(data, begin, end - MATCH_BYTES, open_.column("key").to_numpy(), open_.column("id").to_numpy())
         from_ = np.searchsorted(begin, low, side="right") - 1
         shift = open_.column("place").to_numpy()[from_] - begin[from_] if len(low) else 0
         yield pa.RecordBatch.from_arrays(
@@ -335,9 +402,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         for part in _parts(batches):
             base = part.column("place")[0].as_py()
             data, offsets = flat(part.column("text"))
-            low, high = (c - base for c in beside.of(base // PART))
-            here = (high > 0) & (low < len(data))
-            depth = np.bincount(low[here], minlength=len(data) + 1) - np.bincount(high[here], minlength=len(data) + 1)
+            low, high = (c - base for c in beside.of(base, len(data)))
+            depth = np.bincount(low, minlength=len(data) + 1) - np.bincount(high, minlength=len(data) + 1)
             gone = np.cumsum(depth)[:len(data)] > 0
             rows = []
             for a, b in zip(offsets, offsets[1:]):

@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 PIECE_BYTES = 2 << 20
 
 
-def flat(column) -> tuple[np.ndarray, np.ndarray]:
-    """(bytes, offsets) of a string column; a null is an empty text."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+def flat(column, kind: pa.DataType = pa.large_string()) -> tuple[np.ndarray, np.ndarray]:
+    """(bytes, offsets) of a string column, or of a binary one with that kind; a null is an empty text."""
+    column = pc.fill_null(column, "").cast(kind)
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     _, offsets, data = column.buffers()

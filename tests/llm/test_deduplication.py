@@ -104,6 +104,27 @@ def test_repeated_passages(docs, rows):
         assert r.n_spans == sum(g and not (p and gone[p - 1]) for p, g in enumerate(gone))
 
 
+def test_copies_of_a_passage_are_settled_without_sorting_their_suffixes(monkeypatch):
+    rng = random.Random(6)
+    passage, other = _text(rng, 40).encode(), _text(rng, 40).encode()
+    texts = [passage] * 50 + [other[:90] + passage[20:]]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0] + [len(t) for t in texts])
+    first, last, _, key = suffix_dedup.anchor_runs(data, offsets)
+    ids = np.searchsorted(offsets, first, side="right") - 1
+    sorted_, sort = [], suffix_dedup.equal_suffixes
+    monkeypatch.setattr(suffix_dedup, "equal_suffixes", lambda data, starts: sorted_.append(len(starts)) or sort(data, starts))
+    low, high, open_low, open_high, _ = suffix_dedup._repeated_runs(data, first, last, key, ids)
+    gone = {p for a, b in zip(low, high) for p in range(a, b + 1)}
+    seen, expected = {}, set()
+    for d, (text, begin) in enumerate(zip(texts, offsets)):
+        for p in range(len(text) - 49):
+            if seen.setdefault(text[p:p + 50], d) < d:
+                expected.add(int(begin) + p)
+    assert gone == expected
+    assert sum(int(b - a) + 1 for a, b in zip(open_low, open_high)) == len(data) - 49 * len(texts) - len(gone)
+    assert sum(sorted_) < 2 * len(passage)
+
+
 def test_vectors_of_every_length_are_compared(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [0.0, 1.0, 0.0]), (5, [0.0, 1.0, 0.1]), (6, [2.0]), (7, [3.0])]
     for kind in ("float", "double"):
