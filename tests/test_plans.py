@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ledgerspark.plans import invoices, reconciliation, sales
+from ledgerspark.sources.readers import read_bookings, read_payments, read_sales
+from ledgerspark.sources.schemas import BOOKING_EXPORT, TXN_EXPORT
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -31,3 +35,13 @@ def test_fee_schedule_is_broadcast(spark, tables_dir):
     plan = _plan(sales.prorate_fees(spark, tables_dir))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("read, schema", [(read_sales, TXN_EXPORT), (read_payments, TXN_EXPORT),
+                                          (read_bookings, BOOKING_EXPORT)])
+def test_reading_exports_compiles(spark, tmp_path, capsys, read, schema):
+    """The JVM leaves methods of over 8,000 bytes to its interpreter."""
+    spark.createDataFrame([], schema).write.parquet(str(tmp_path / "rows"))
+    read(spark.read.parquet(str(tmp_path / "rows"))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
